@@ -40,16 +40,26 @@ def epoch_millis_to_utc(col: Column | str) -> Column:
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (millis.cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,6)")))
 
 
+def _wall_clock_text(col: Column | str, fraction_digits: int) -> Column:
+    """yyyy-MM-dd HH:mm:ss.fff... of a ``timestamp_ntz``, fraction truncated to ``fraction_digits``.
+
+    Casting a ``timestamp_ntz`` to text involves no time zone, unlike
+    ``date_format``, which goes through the session zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    text = c.cast("timestamp_ntz").cast("string")
+    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+    return F.substring(F.rpad(with_point, 20 + fraction_digits, "0"), 1, 20 + fraction_digits)
+
+
 def to_iso_utc(col: Column | str) -> Column:
     """UTC ``timestamp_ntz`` as ISO-8601 text with an explicit +00:00 offset."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return F.concat(F.regexp_replace(_wall_clock_text(col, 6), " ", "T"), F.lit("+00:00"))
 
 
 def stamp_text(col: Column | str) -> Column:
     """Timestamp written as yyyy-MM-dd HH:mm:ss.SSS, the form hashed into snapshot ids."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS")
+    return _wall_clock_text(col, 3)
 
 
 def day_of(col: Column | str) -> Column:
