@@ -26,11 +26,12 @@ def parse_posted_at(postings: DataFrame) -> DataFrame:
     return postings.withColumn("posted_at", F.col("posted_at").cast("timestamp_ntz"))
 
 
-def stage_postings(landed: DataFrame) -> DataFrame:
+def stage_postings(landed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landed rows with keys and typed times; rows without a company or title key are dropped.
 
     Repeats stay. This is a narrow transform: no shuffle, and Catalyst pushes
-    any later filter on the source columns into the scan.
+    any later filter on the source columns into the scan. ``keep`` names
+    extra input columns carried along.
     """
     staged = with_keys(parse_posted_at(landed))
     staged = staged.filter((F.col("company_norm") != "") & (F.col("title_norm") != ""))
@@ -39,7 +40,8 @@ def stage_postings(landed: DataFrame) -> DataFrame:
         "remote", F.col("salary_min").cast("double").alias("salary_min"),
         F.col("salary_max").cast("double").alias("salary_max"), "salary_currency",
         "posted_at", F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
-        "company_norm", "title_norm", "location_norm", "posting_key", "listing_id", "raw_payload")
+        "company_norm", "title_norm", "location_norm", "posting_key", "listing_id", "raw_payload",
+        *(keep or []))
 
 
 def posting_keys(landed: DataFrame) -> DataFrame:

@@ -323,3 +323,95 @@ FROM active_matches"""
 TOP_COMPANIES_SQL = _with("active_matches") + f"""SELECT company, count(*) AS open_roles,
   {_ratio('sum(fit_score)', 'count(fit_score)', 0)} AS avg_fit
 FROM active_matches GROUP BY company ORDER BY open_roles DESC, company NULLS LAST LIMIT 15"""
+
+
+def _json_text(field: str) -> str:
+    return f"(value->>'{field}')"
+
+
+def _json_typed(field: str, kinds: tuple[str, ...], cast: str) -> str:
+    kinds_sql = ", ".join(f"'{k}'" for k in kinds)
+    return f"CASE WHEN json_type(value, '$.{field}') IN ({kinds_sql}) THEN CAST(value->>'{field}' AS {cast}) END"
+
+
+_NUMBER = ("DOUBLE", "BIGINT", "UBIGINT", "HUGEINT")
+
+_STREAM_CTE = {
+    "stream_landed": f"""stream_landed AS (
+  SELECT "partition", "offset", "timestamp" AS message_time,
+         {_json_text('source')} AS source, {_json_text('source_posting_id')} AS source_posting_id,
+         {_json_text('company')} AS company, {_json_text('title')} AS title, {_json_text('location')} AS location,
+         {_json_text('url')} AS url, {_json_text('description')} AS description,
+         {_json_typed('remote', ('BOOLEAN',), 'BOOLEAN')} AS remote,
+         {_json_typed('salary_min', _NUMBER, 'DOUBLE')} AS salary_min,
+         {_json_typed('salary_max', _NUMBER, 'DOUBLE')} AS salary_max,
+         {_json_text('salary_currency')} AS salary_currency, {_json_text('posted_at')} AS posted_at,
+         {_iso_to_utc(_json_text('ingested_at'))} AS ingested_at,
+         CASE WHEN json_type(value, '$.raw_payload') = 'NULL' THEN NULL ELSE json(value->'raw_payload') END AS raw_payload
+  FROM posting_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT')""",
+    "stream_keyed": f"""stream_keyed AS (
+  SELECT *, {_company_norm('company')} AS company_norm, {_title_norm('title')} AS title_norm,
+         {_location_norm('location')} AS location_norm
+  FROM stream_landed WHERE ingested_at IS NOT NULL)""",
+    "stream_staged": f"""stream_staged AS (
+  SELECT source, source_posting_id, company, title, location, url, description, remote, salary_min, salary_max,
+         salary_currency, {_iso_to_utc('posted_at')} AS posted_at, ingested_at,
+         company_norm || '|' || title_norm || '|' || location_norm AS posting_key,
+         coalesce(source, '') || ':' || coalesce(source_posting_id, '') AS listing_id, message_time,
+         md5(coalesce(source, '') || ':' || coalesce(source_posting_id, '') || '|'
+             || strftime(ingested_at, '%Y-%m-%d %H:%M:%S.%g')) AS snapshot_id
+  FROM stream_keyed WHERE company_norm <> '' AND title_norm <> '')""",
+}
+
+_SNAPSHOT_ORDER = """url ASC NULLS LAST, company ASC NULLS LAST, title ASC NULLS LAST, location ASC NULLS LAST,
+  remote ASC NULLS LAST, salary_min ASC NULLS LAST, salary_max ASC NULLS LAST, salary_currency ASC NULLS LAST,
+  posted_at ASC NULLS LAST, description ASC NULLS LAST, posting_key ASC NULLS LAST"""
+
+_SNAPSHOT_COLS = """snapshot_id, posting_key, listing_id, source, source_posting_id, company, title, location, url,
+  remote, salary_min, salary_max, salary_currency, posted_at, ingested_at, description"""
+
+
+def _one_per_id(rows: str) -> str:
+    return (f"SELECT {_SNAPSHOT_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY "
+            f"{_SNAPSHOT_ORDER}) AS rn FROM {rows}) WHERE rn = 1")
+
+
+def _with_stream(*names: str) -> str:
+    base = _with(*names) if names else "WITH "
+    stream = ",\n".join(_STREAM_CTE[n] for n in ("stream_landed", "stream_keyed", "stream_staged"))
+    return base + (",\n" if names else "") + stream + "\n"
+
+
+LAND_POSTING_STREAM_SQL = _with_stream() + """SELECT "partition", "offset", source, source_posting_id, company, title,
+  location, url, description, remote, salary_min, salary_max, salary_currency, posted_at, ingested_at, raw_payload
+FROM stream_landed"""
+
+STREAM_SNAPSHOTS_SQL = _with_stream("snapshots") + f"""SELECT * FROM snapshots
+UNION ALL
+SELECT * FROM ({_one_per_id('stream_staged')}) WHERE snapshot_id NOT IN (SELECT snapshot_id FROM snapshots)"""
+
+LOAD_SNAPSHOTS_INCREMENTAL_SQL = _with_stream("snapshots") + f"""SELECT * FROM snapshots
+UNION ALL
+SELECT * FROM ({_one_per_id("(SELECT * FROM stream_staged WHERE ingested_at > (SELECT coalesce(max(ingested_at), TIMESTAMP '1900-01-01') FROM snapshots))")})
+WHERE snapshot_id NOT IN (SELECT snapshot_id FROM snapshots)"""
+
+CATCH_UP_SNAPSHOT_LOADS_SQL = _with_stream("snapshots") + f""", loads AS (
+  SELECT *, time_bucket(INTERVAL 4 HOURS, message_time) AS load_start FROM stream_staged),
+marks AS (
+  SELECT load_start, greatest(coalesce((SELECT max(ingested_at) FROM snapshots), TIMESTAMP '1900-01-01'),
+         coalesce(max(load_max) OVER (ORDER BY load_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                  TIMESTAMP '1900-01-01')) AS mark_before
+  FROM (SELECT load_start, max(ingested_at) AS load_max FROM loads GROUP BY load_start)),
+taken AS (SELECT l.* FROM loads l JOIN marks m USING (load_start) WHERE l.ingested_at > m.mark_before)
+SELECT * FROM snapshots
+UNION ALL
+SELECT * FROM ({_one_per_id('taken')}) WHERE snapshot_id NOT IN (SELECT snapshot_id FROM snapshots)"""
+
+STREAM_MARKET_TRENDS_SQL = _with_stream() + f""", stream_snapshots AS ({_one_per_id('stream_staged')})
+SELECT snapshot_date, active_postings, remote_postings, {_ratio('remote_postings', 'active_postings', 3)} AS remote_share,
+       hiring_companies, sources
+FROM (SELECT date_trunc('day', ingested_at) AS snapshot_date, count(DISTINCT posting_key) AS active_postings,
+             count(DISTINCT CASE WHEN remote THEN posting_key END) AS remote_postings,
+             count(DISTINCT company) AS hiring_companies, count(DISTINCT source) AS sources
+      FROM stream_snapshots GROUP BY 1)
+ORDER BY snapshot_date"""

@@ -8,8 +8,18 @@ and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens import schemas
+from hirelens.session import new_run_dir
+from hirelens.sources import boards, messages
+from hirelens.streaming import landing
+from hirelens.streaming import snapshots as stream_snaps
+from hirelens.streaming import sources as stream_sources
+
 from hirelens.operators import history, marts, quality, reports, skills, staging
 from hirelens.operators.latest import latest_enrichment as _latest_enrichment
 from hirelens.operators.latest import latest_fit as _latest_fit
@@ -259,3 +269,104 @@ def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return reports.top_companies(PostingModels(spark, data_dir).active_matches, k)
+
+
+# board responses and the posting topic
+
+def _boards(spark: SparkSession, data_dir: str):
+    return tables.board_responses(spark, data_dir), tables.board_registry(spark, data_dir)
+
+
+def map_adzuna(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.map_provider(*_boards(spark, data_dir), "adzuna")
+
+
+def map_usajobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.map_provider(*_boards(spark, data_dir), "usajobs")
+
+
+def map_greenhouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.map_provider(*_boards(spark, data_dir), "greenhouse")
+
+
+def map_lever(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.map_provider(*_boards(spark, data_dir), "lever")
+
+
+def map_ashby(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.map_provider(*_boards(spark, data_dir), "ashby")
+
+
+def attach_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.attach_boards(*_boards(spark, data_dir))
+
+
+def infer_remote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.infer_remote(tables.landed_postings(spark, data_dir))
+
+
+def ingest_board_responses(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Canonical postings of all boards, written; unreadable bodies written to the rejects."""
+    run_dir = run_dir or new_run_dir(spark, "ingest")
+    postings, rejected = boards.ingest(*_boards(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(os.path.join(run_dir, "rejects"))
+    postings.write.mode("overwrite").parquet(os.path.join(run_dir, "postings"))
+    return spark.read.parquet(os.path.join(run_dir, "postings"))
+
+
+def publish_posting_messages(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
+                             run_dir: str | None = None) -> DataFrame:
+    """Ingested postings as keyed JSON messages, written to a file sink with one batch stamp."""
+    run_dir = run_dir or new_run_dir(spark, "publish")
+    postings, _ = boards.ingest(*_boards(spark, data_dir))
+    path = os.path.join(run_dir, "messages")
+    messages.to_messages(postings, now).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Drain the posting topic into the landing table, resumable from its checkpoint."""
+    run_dir = run_dir or new_run_dir(spark, "landing")
+    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
+    landing_path = os.path.join(run_dir, "landed")
+    landing.land(stream, landing_path, os.path.join(run_dir, "rejects"), os.path.join(run_dir, "_checkpoint"))
+    return landing.read_landed(spark, landing_path)
+
+
+def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored snapshots plus every new snapshot of the posting stream, folded batch by batch."""
+    m = PostingModels(spark, data_dir)
+    m.stored_snapshots
+    fold = stream_snaps.SnapshotFold(spark, m.path("snapshots"), m.path("stream_additions"), m.path("stream_rejects"))
+    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
+    return stream_snaps.stream_snapshots(stream, fold, m.path("_checkpoint_snapshots"))
+
+
+def stream_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily market counts over the snapshots of the posting stream, kept per micro-batch."""
+    run_dir = new_run_dir(spark, "stream-trends")
+    fold = stream_snaps.SnapshotFold(spark, None, os.path.join(run_dir, "snapshots"), os.path.join(run_dir, "rejects"))
+    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
+    return stream_snaps.stream_market_trends(stream, fold, os.path.join(run_dir, "trends"),
+                                             os.path.join(run_dir, "_checkpoint"))
+
+
+def load_snapshots_incremental(spark: SparkSession, data_dir: str, lateness: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Stored snapshots after one incremental load of the staged posting messages."""
+    m = PostingModels(spark, data_dir)
+    m.stored_snapshots
+    staged, _ = stream_snaps.staged_stream_rows(tables.posting_messages(spark, data_dir))
+    stream_snaps.load_snapshots_incremental(spark, m.path("snapshots"), staged, lateness)
+    stored = spark.read.parquet(m.path("snapshots"))
+    quality.expect_unique(stored, "snapshots", "snapshot_id")
+    return stored.select(*schemas.SNAPSHOT_COLUMNS)
+
+
+def catch_up_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots after replaying one strict high-water-mark load per 4-hour window of the backlog."""
+    m = PostingModels(spark, data_dir)
+    staged = stream_snaps.staged_with_message_time(tables.posting_messages(spark, data_dir))
+    table, report = stream_snaps.catch_up_loads(m.stored_snapshots, staged)
+    report.write.mode("overwrite").parquet(m.path("catch_up_report"))
+    table.write.mode("overwrite").parquet(m.path("caught_up"))
+    return spark.read.parquet(m.path("caught_up"))
