@@ -415,3 +415,41 @@ FROM (SELECT date_trunc('day', ingested_at) AS snapshot_date, count(DISTINCT pos
              count(DISTINCT company) AS hiring_companies, count(DISTINCT source) AS sources
       FROM stream_snapshots GROUP BY 1)
 ORDER BY snapshot_date"""
+
+
+_NOT_NULL = [
+    ("staged_postings", "staged", ["posting_key", "listing_id", "source"]),
+    ("snapshots", "snapshots", ["snapshot_id", "posting_key"]),
+    ("resolved", "resolved", ["posting_key"]),
+    ("lifecycle", "lifecycle", ["posting_key", "first_seen", "last_seen", "repost_count"]),
+    ("enriched", "enriched", ["posting_key", "remote_type"]),
+    ("job_skills", "job_skills", ["posting_key", "skill"]),
+    ("posting_lifecycle", "posting_lifecycle", ["posting_key", "is_active", "ghost_suspected"]),
+    ("market_trends", "market_trends", ["snapshot_date"]),
+    ("salary_benchmarks", "salary_benchmarks", ["role_category"]),
+    ("skill_demand", "skill_demand", ["skill"]),
+    ("active_matches", "active_matches", ["posting_key", "fit_score"]),
+]
+_UNIQUE = [("snapshots", "snapshots", "snapshot_id"), ("resolved", "resolved", "posting_key"),
+           ("lifecycle", "lifecycle", "posting_key"), ("enriched", "enriched", "posting_key"),
+           ("posting_lifecycle", "posting_lifecycle", "posting_key"), ("market_trends", "market_trends", "snapshot_date"),
+           ("skill_demand", "skill_demand", "skill"), ("active_matches", "active_matches", "posting_key")]
+_ALL_MODELS = ("staged", "snapshots", "resolved", "lifecycle", "enriched", "job_skills", "posting_lifecycle",
+               "market_trends", "salary_benchmarks", "skill_demand", "active_matches")
+
+AUDIT_NOT_NULL_SQL = _with(*_ALL_MODELS) + "\nUNION ALL\n".join(
+    f"SELECT '{model}' AS model, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {col} IS NULL) = 0 AS passed FROM {cte}"
+    for model, cte, cols in _NOT_NULL for col in cols)
+
+AUDIT_UNIQUE_SQL = _with(*_ALL_MODELS) + "\nUNION ALL\n".join(
+    f"SELECT '{model}' AS model, '{col}' AS column_name, CAST({col} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM {cte} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for model, cte, col in _UNIQUE)
+
+EXPORT_MARTS_SQL = _with("active_matches", "market_trends", "posting_lifecycle", "salary_benchmarks", "skill_demand") + (
+    "SELECT 'active_jobs' AS extract, count(*) AS row_count FROM active_matches UNION ALL "
+    "SELECT 'market_trends', count(*) FROM market_trends UNION ALL "
+    "SELECT 'posting_lifecycle', count(*) FROM posting_lifecycle UNION ALL "
+    "SELECT 'salary_benchmarks', count(*) FROM salary_benchmarks UNION ALL "
+    "SELECT 'skill_demand', count(*) FROM skill_demand")

@@ -20,9 +20,12 @@ from hirelens.streaming import landing
 from hirelens.streaming import snapshots as stream_snaps
 from hirelens.streaming import sources as stream_sources
 
-from hirelens.operators import history, marts, quality, reports, skills, staging
+from hirelens.operators import approx
+from hirelens.operators import enrichment_pass as enrichment_pass_op
+from hirelens.operators import extraction, history, learning, marts, quality, reports, scoring, skills, staging
 from hirelens.operators.latest import latest_enrichment as _latest_enrichment
 from hirelens.operators.latest import latest_fit as _latest_fit
+from hirelens.plans import export, pipelines
 from hirelens.plans.models import PostingModels
 from hirelens.sources import tables
 
@@ -370,3 +373,130 @@ def catch_up_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     report.write.mode("overwrite").parquet(m.path("catch_up_report"))
     table.write.mode("overwrite").parquet(m.path("caught_up"))
     return spark.read.parquet(m.path("caught_up"))
+
+
+# extraction and scoring
+
+def extract_posting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted fields for every pending posting, from the offline rule backend."""
+    m = PostingModels(spark, data_dir)
+    pending = marts.pending_extraction(m.resolved, m.enrichment_log)
+    return extraction.RuleExtractor(m.aliases).extract(pending).drop("error")
+
+
+def offline_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline rule backend applied to every resolved posting."""
+    m = PostingModels(spark, data_dir)
+    return extraction.RuleExtractor(m.aliases).extract(m.resolved).drop("error")
+
+
+def enrichment_pass(spark: SparkSession, data_dir: str, backend=None, now: dt.datetime | None = None,
+                    log_path: str | None = None) -> DataFrame:
+    """One extraction pass over the pending postings; returns the log rows it appended."""
+    m = PostingModels(spark, data_dir)
+    pending = marts.pending_extraction(m.resolved, m.enrichment_log)
+    backend = backend or extraction.RuleExtractor(m.aliases)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    appended, counts = enrichment_pass_op.run_pass(pending, backend, log_path or m.path("enrichment_log"),
+                                                   now.strftime("%Y%m%dT%H%M%S"), m.run_dir, now)
+    return appended
+
+
+def _profile(spark: SparkSession, data_dir: str, profile_id: int) -> dict:
+    return scoring.load_profile(tables.candidate_profiles(spark, data_dir), profile_id)
+
+
+def score_posting_fit(spark: SparkSession, data_dir: str, profile_id: int = 1, now: dt.datetime | None = None) -> DataFrame:
+    """Fit scores of the pending postings against one candidate profile (offline rules)."""
+    m = PostingModels(spark, data_dir)
+    pending = marts.pending_scoring(m.enriched, m.fit_log).select("posting_key")
+    rows = m.enriched.join(pending, "posting_key", "left_semi")
+    return scoring.scored_rows(rows, scoring.RuleScorer(_profile(spark, data_dir, profile_id)), now)
+
+
+def offline_fit_rules(spark: SparkSession, data_dir: str, profile_id: int = 1, now: dt.datetime | None = None) -> DataFrame:
+    """The offline scoring rules applied to every enriched posting."""
+    m = PostingModels(spark, data_dir)
+    return scoring.scored_rows(m.enriched, scoring.RuleScorer(_profile(spark, data_dir, profile_id)), now)
+
+
+# learned labels
+
+def _save(model, path: str) -> None:
+    model.write().overwrite().save(path)
+
+
+def learn_role_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
+    """Predicted role category for every resolved posting; holdout accuracy goes to ``metrics``."""
+    m = PostingModels(spark, data_dir)
+    model, accuracy, predictions = learning.train_role_classifier(m.resolved, m.enriched)
+    _save(model, m.path("role_model"))
+    if metrics is not None:
+        metrics["holdout_accuracy"] = accuracy
+    return predictions
+
+
+def learn_seniority_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
+    """Predicted seniority for every resolved posting; holdout accuracy goes to ``metrics``."""
+    m = PostingModels(spark, data_dir)
+    model, accuracy, predictions = learning.train_seniority_classifier(m.resolved, m.enriched)
+    _save(model, m.path("seniority_model"))
+    if metrics is not None:
+        metrics["holdout_accuracy"] = accuracy
+    return predictions
+
+
+def learn_fit_score(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
+    """Predicted fit score for every enriched posting; holdout error and the mean baseline go to ``metrics``."""
+    m = PostingModels(spark, data_dir)
+    model, mae, base, predictions = learning.train_fit_model(m.enriched, m.latest_fit)
+    _save(model, m.path("fit_model"))
+    if metrics is not None:
+        metrics.update(holdout_mae=mae, mean_predictor_mae=base)
+    return predictions
+
+
+# approximate marts
+
+def approx_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_market_trends(PostingModels(spark, data_dir).stored_snapshots)
+
+
+def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_salary_quantiles(PostingModels(spark, data_dir).resolved)
+
+
+def approx_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = PostingModels(spark, data_dir)
+    return approx.approx_skill_demand(m.job_skills, m.enriched)
+
+
+# audits
+
+def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the required columns of every model, one row per check."""
+    m = PostingModels(spark, data_dir, materialize=True)
+    return quality.audit_not_null(m.all_models())
+
+
+def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicated non-NULL keys of the models whose key must be unique."""
+    m = PostingModels(spark, data_dir, materialize=True)
+    return quality.audit_unique(m.all_models())
+
+
+# runs and extracts
+
+def export_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Materialize the five marts and write their serving extracts; one row per extract."""
+    m = PostingModels(spark, data_dir, materialize=True)
+    written = export.write_extracts(m.all_models(), root or m.path("extracts"))
+    return spark.createDataFrame(written, "extract string, row_count bigint")
+
+
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.refresh_models(spark, data_dir)
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.scheduled_refresh(spark, data_dir)

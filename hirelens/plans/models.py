@@ -39,13 +39,21 @@ class PostingModels:
     """Lazily built models over one data folder and one run folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None, run_dir: str | None = None,
-                 materialize: bool = False, check: bool = False):
+                 materialize: bool = False, check: bool = False, landed: DataFrame | None = None,
+                 enrichment_log: DataFrame | None = None, fit_log: DataFrame | None = None,
+                 snapshots_path: str | None = None):
+        """``landed``, ``enrichment_log`` and ``fit_log`` replace the stored tables of ``data_dir``;
+        ``snapshots_path`` names an already stored snapshot table to use instead of a full build."""
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.run_dir = run_dir or new_run_dir(spark, "models")
         self.materialize = materialize
         self.check = check
+        self._landed = landed
+        self._enrichment_log = enrichment_log
+        self._fit_log = fit_log
+        self.snapshots_path = snapshots_path
 
     def path(self, name: str) -> str:
         return os.path.join(self.run_dir, name)
@@ -59,15 +67,17 @@ class PostingModels:
     # inputs
     @cached_property
     def landed(self) -> DataFrame:
-        return tables.landed_postings(self.spark, self.data_dir)
+        return self._landed if self._landed is not None else tables.landed_postings(self.spark, self.data_dir)
 
     @cached_property
     def enrichment_log(self) -> DataFrame:
+        if self._enrichment_log is not None:
+            return self._enrichment_log
         return tables.job_enrichment(self.spark, self.data_dir)
 
     @cached_property
     def fit_log(self) -> DataFrame:
-        return tables.job_fit(self.spark, self.data_dir)
+        return self._fit_log if self._fit_log is not None else tables.job_fit(self.spark, self.data_dir)
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -81,9 +91,12 @@ class PostingModels:
     @cached_property
     def stored_snapshots(self) -> DataFrame:
         """The snapshot table as stored, including its ingest_date partition column."""
-        path = self.path("snapshots")
-        write_snapshots(history.build_snapshots(self.staged), path)
-        stored = read_snapshots(self.spark, path)
+        if self.snapshots_path:
+            stored = read_snapshots(self.spark, self.snapshots_path)
+        else:
+            path = self.path("snapshots")
+            write_snapshots(history.build_snapshots(self.staged), path)
+            stored = read_snapshots(self.spark, path)
         if self.check:
             quality.expect_unique(stored, "snapshots", "snapshot_id")
             quality.expect_not_null(stored, "snapshots", ["snapshot_id", "posting_key"])
