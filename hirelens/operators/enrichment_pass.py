@@ -31,7 +31,7 @@ def run_pass(pending: DataFrame, backend, log_path: str, pass_id: str, work_dir:
     are split, so Spark never calls the backend twice for a posting, and a
     restarted pass reuses the stored answers instead of calling again. The
     successes, stamped ``now``, are the pass's single write to the log (its
-    own ``pass_id=`` folder, so a rerun replaces rather than repeats it).
+    own ``pass_id=`` folder; a rerun of a committed pass writes nothing).
     Failed postings add no row and stay pending for the next pass.
     Returns (rows appended, {"done": n, "failed": n}).
     """
@@ -44,7 +44,8 @@ def run_pass(pending: DataFrame, backend, log_path: str, pass_id: str, work_dir:
     stamp = F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     ok = answers.filter(F.col("error").isNull()).withColumn(stamp_column, stamp).select(*columns)
     target = os.path.join(log_path, f"pass_id={pass_id}")
-    ok.write.mode("overwrite").parquet(target)
+    if not _exists(spark, os.path.join(target, "_SUCCESS")):
+        ok.write.mode("overwrite").parquet(target)
     counts = answers.agg(F.count_if(F.col("error").isNull()).alias("done"),
                          F.count_if(F.col("error").isNotNull()).alias("failed")).first()
     return spark.read.parquet(target), {"done": counts["done"], "failed": counts["failed"]}
