@@ -22,10 +22,15 @@ def snapshot_id(listing: Column, ingested_at: Column) -> Column:
 
 
 def snapshot_order() -> list[Column]:
-    """Total order among repeats of one listing in one batch (they are normally identical)."""
-    return [F.col(c).asc_nulls_last() for c in (
-        "url", "company", "title", "location", "remote", "salary_min", "salary_max",
-        "salary_currency", "posted_at", "description", "posting_key")]
+    """Total order among repeats of one listing in one batch (they are normally identical).
+
+    Long descriptions are compared through their MD5, computed once per row,
+    rather than character by character inside the sort.
+    """
+    first = [F.col(c).asc_nulls_last() for c in (
+        "url", "company", "title", "location", "remote", "salary_min", "salary_max", "salary_currency", "posted_at")]
+    return first + [F.md5(F.col("description")).asc_nulls_last(), F.col("description").asc_nulls_last(),
+                    F.col("posting_key").asc_nulls_last()]
 
 
 def build_snapshots(staged: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ _CTE = {
   FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY url ASC NULLS LAST, company ASC NULLS LAST,
           title ASC NULLS LAST, location ASC NULLS LAST, remote ASC NULLS LAST, salary_min ASC NULLS LAST,
           salary_max ASC NULLS LAST, salary_currency ASC NULLS LAST, posted_at ASC NULLS LAST,
-          description ASC NULLS LAST, posting_key ASC NULLS LAST) AS rn
+          md5(description) ASC NULLS LAST, description ASC NULLS LAST, posting_key ASC NULLS LAST) AS rn
         FROM (SELECT *, md5(listing_id || '|' || strftime(ingested_at, '%Y-%m-%d %H:%M:%S.%g')) AS snapshot_id
               FROM staged WHERE ingested_at IS NOT NULL))
   WHERE rn = 1)""",
@@ -365,7 +365,8 @@ _STREAM_CTE = {
 
 _SNAPSHOT_ORDER = """url ASC NULLS LAST, company ASC NULLS LAST, title ASC NULLS LAST, location ASC NULLS LAST,
   remote ASC NULLS LAST, salary_min ASC NULLS LAST, salary_max ASC NULLS LAST, salary_currency ASC NULLS LAST,
-  posted_at ASC NULLS LAST, description ASC NULLS LAST, posting_key ASC NULLS LAST"""
+  posted_at ASC NULLS LAST, md5(description) ASC NULLS LAST, description ASC NULLS LAST,
+  posting_key ASC NULLS LAST"""
 
 _SNAPSHOT_COLS = """snapshot_id, posting_key, listing_id, source, source_posting_id, company, title, location, url,
   remote, salary_min, salary_max, salary_currency, posted_at, ingested_at, description"""

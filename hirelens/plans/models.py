@@ -25,8 +25,14 @@ PARTITION_COLUMN = "ingest_date"
 
 
 def write_snapshots(snapshots: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write snapshots as Parquet partitioned by ingest date."""
+    """Write snapshots as Parquet partitioned by ingest date.
+
+    The rebalance hint clusters rows by ingest date before the write and
+    lets AQE split a large date over several tasks and merge small ones, so
+    the file count follows the data size instead of tasks x dates.
+    """
     (snapshots.withColumn(PARTITION_COLUMN, F.to_date("ingested_at"))
+     .hint("rebalance", PARTITION_COLUMN)
      .write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path))
 
 
