@@ -454,3 +454,107 @@ EXPORT_MARTS_SQL = _with("active_matches", "market_trends", "posting_lifecycle",
     "SELECT 'posting_lifecycle', count(*) FROM posting_lifecycle UNION ALL "
     "SELECT 'salary_benchmarks', count(*) FROM salary_benchmarks UNION ALL "
     "SELECT 'skill_demand', count(*) FROM skill_demand")
+
+
+def _txt(path: str) -> str:
+    return f"coalesce({path}, '')"
+
+
+def _remote_of(*texts: str) -> str:
+    cond = " OR ".join(f"contains(lower(coalesce({t}, '')), 'remote')" for t in texts)
+    return f"CASE WHEN {cond} THEN true END"
+
+
+def _first_nonempty(a: str, b: str) -> str:
+    return f"CASE WHEN coalesce({a}, '') = '' THEN coalesce({b}, '') ELSE {a} END"
+
+
+_ROUTES = """routes AS (
+  SELECT ats, slug, min(name) AS company FROM board_registry
+  WHERE ats IN ('greenhouse', 'lever', 'ashby') AND slug IS NOT NULL AND slug <> '' GROUP BY ats, slug)"""
+
+_ENVELOPE_PATH = {"adzuna": "$.results", "usajobs": "$.SearchResult.SearchResultItems", "greenhouse": "$.jobs",
+                  "lever": "$", "ashby": "$.jobs"}
+
+
+def _items_sql(provider: str) -> str:
+    path = _ENVELOPE_PATH[provider]
+    routed = provider in ("greenhouse", "lever", "ashby")
+    join = "JOIN routes r ON r.ats = b.source AND r.slug = b.slug" if routed else ""
+    company = "r.company" if routed else "CAST(NULL AS VARCHAR)"
+    return (f"SELECT b.fetched_at, {company} AS board_company, unnest(CAST(json_extract(b.body, '{path}') AS JSON[])) AS item "
+            f"FROM board_responses b {join} WHERE b.source = '{provider}' AND json_valid(b.body) "
+            f"AND json_type(b.body, '{path}') = 'ARRAY'")
+
+
+_TAIL = "fetched_at AS ingested_at, CAST(item AS VARCHAR) AS raw_payload"
+
+_MAPPED = {
+    "adzuna": f"""SELECT 'adzuna' AS source, coalesce(item->>'id', 'None') AS source_posting_id,
+  {_txt("item->'company'->>'display_name'")} AS company, {_txt("item->>'title'")} AS title,
+  {_txt("item->'location'->>'display_name'")} AS location, {_txt("item->>'redirect_url'")} AS url,
+  {_txt("item->>'description'")} AS description,
+  {_remote_of("item->>'title'", "item->'location'->>'display_name'")} AS remote,
+  TRY_CAST(item->>'salary_min' AS DOUBLE) AS salary_min, TRY_CAST(item->>'salary_max' AS DOUBLE) AS salary_max,
+  'USD' AS salary_currency, {_iso_to_utc("item->>'created'")} AS posted_at, {_TAIL}
+FROM ({_items_sql('adzuna')})""",
+    "usajobs": f"""SELECT 'usajobs' AS source, coalesce(item->>'MatchedObjectId', 'None') AS source_posting_id,
+  {_txt("item->'MatchedObjectDescriptor'->>'OrganizationName'")} AS company,
+  {_txt("item->'MatchedObjectDescriptor'->>'PositionTitle'")} AS title,
+  {_txt("item->'MatchedObjectDescriptor'->>'PositionLocationDisplay'")} AS location,
+  {_txt("item->'MatchedObjectDescriptor'->>'PositionURI'")} AS url,
+  {_txt("item->'MatchedObjectDescriptor'->'UserArea'->'Details'->>'JobSummary'")} AS description,
+  {_remote_of("item->'MatchedObjectDescriptor'->>'PositionLocationDisplay'", "item->'MatchedObjectDescriptor'->>'PositionLocation'")} AS remote,
+  TRY_CAST(item->'MatchedObjectDescriptor'->'PositionRemuneration'->0->>'MinimumRange' AS DOUBLE) AS salary_min,
+  TRY_CAST(item->'MatchedObjectDescriptor'->'PositionRemuneration'->0->>'MaximumRange' AS DOUBLE) AS salary_max,
+  'USD' AS salary_currency, {_iso_to_utc("item->'MatchedObjectDescriptor'->>'PublicationStartDate'")} AS posted_at,
+  {_TAIL}
+FROM ({_items_sql('usajobs')})""",
+    "greenhouse": f"""SELECT 'ats:greenhouse' AS source, coalesce(item->>'id', 'None') AS source_posting_id,
+  board_company AS company, {_txt("item->>'title'")} AS title, {_txt("item->'location'->>'name'")} AS location,
+  {_txt("item->>'absolute_url'")} AS url, {_txt("item->>'content'")} AS description,
+  {_remote_of("item->'location'->>'name'")} AS remote, CAST(NULL AS DOUBLE) AS salary_min,
+  CAST(NULL AS DOUBLE) AS salary_max, CAST(NULL AS VARCHAR) AS salary_currency,
+  {_iso_to_utc("item->>'updated_at'")} AS posted_at, {_TAIL}
+FROM ({_items_sql('greenhouse')})""",
+    "lever": f"""SELECT 'ats:lever' AS source, coalesce(item->>'id', 'None') AS source_posting_id,
+  board_company AS company, {_txt("item->>'text'")} AS title, {_txt("item->'categories'->>'location'")} AS location,
+  {_txt("item->>'hostedUrl'")} AS url, {_first_nonempty("item->>'descriptionPlain'", "item->>'description'")} AS description,
+  {_remote_of("item->'categories'->>'location'")} AS remote, CAST(NULL AS DOUBLE) AS salary_min,
+  CAST(NULL AS DOUBLE) AS salary_max, CAST(NULL AS VARCHAR) AS salary_currency,
+  make_timestamp(TRY_CAST(item->>'createdAt' AS BIGINT) * 1000) AS posted_at, {_TAIL}
+FROM ({_items_sql('lever')})""",
+    "ashby": f"""SELECT 'ats:ashby' AS source, coalesce(item->>'id', 'None') AS source_posting_id,
+  board_company AS company, {_txt("item->>'title'")} AS title, {_txt("item->>'location'")} AS location,
+  {_first_nonempty("item->>'jobUrl'", "item->>'applyUrl'")} AS url,
+  {_first_nonempty("item->>'descriptionPlain'", "item->>'descriptionHtml'")} AS description,
+  CASE WHEN json_type(item, '$.isRemote') = 'BOOLEAN' THEN CAST(item->>'isRemote' AS BOOLEAN) END AS remote,
+  CAST(NULL AS DOUBLE) AS salary_min, CAST(NULL AS DOUBLE) AS salary_max, CAST(NULL AS VARCHAR) AS salary_currency,
+  {_iso_to_utc("item->>'publishedAt'")} AS posted_at, {_TAIL}
+FROM ({_items_sql('ashby')})""",
+}
+
+MAP_ADZUNA_SQL = f"WITH {_ROUTES}\n{_MAPPED['adzuna']}"
+MAP_USAJOBS_SQL = f"WITH {_ROUTES}\n{_MAPPED['usajobs']}"
+MAP_GREENHOUSE_SQL = f"WITH {_ROUTES}\n{_MAPPED['greenhouse']}"
+MAP_LEVER_SQL = f"WITH {_ROUTES}\n{_MAPPED['lever']}"
+MAP_ASHBY_SQL = f"WITH {_ROUTES}\n{_MAPPED['ashby']}"
+
+INGEST_BOARD_RESPONSES_SQL = f"WITH {_ROUTES},\nmapped AS (\n" + "\nUNION ALL\n".join(_MAPPED.values()) + f""")
+SELECT * FROM mapped WHERE NOT starts_with(source, 'ats:') OR {_relevant('title')}"""
+
+ATTACH_BOARDS_SQL = f"""WITH {_ROUTES}
+SELECT b.source, b.slug, r.company, b.body, b.fetched_at
+FROM board_responses b JOIN routes r ON r.ats = b.source AND r.slug = b.slug
+WHERE b.source IN ('greenhouse', 'lever', 'ashby')"""
+
+INFER_REMOTE_SQL = f"""SELECT source, source_posting_id, ingested_at,
+  CASE WHEN NOT json_valid(raw_payload) THEN NULL
+       WHEN source = 'adzuna' THEN {_remote_of("raw_payload->>'title'", "raw_payload->'location'->>'display_name'")}
+       WHEN source = 'usajobs' THEN {_remote_of("raw_payload->'MatchedObjectDescriptor'->>'PositionLocationDisplay'", "raw_payload->'MatchedObjectDescriptor'->>'PositionLocation'")}
+       WHEN source = 'ats:greenhouse' THEN {_remote_of("raw_payload->'location'->>'name'")}
+       WHEN source = 'ats:lever' THEN {_remote_of("raw_payload->'categories'->>'location'")}
+       WHEN source = 'ats:ashby' THEN CASE WHEN json_type(raw_payload, '$.isRemote') = 'BOOLEAN'
+                                          THEN CAST(raw_payload->>'isRemote' AS BOOLEAN) END
+  END AS remote
+FROM landed_postings"""
