@@ -327,10 +327,16 @@ def publish_posting_messages(spark: SparkSession, data_dir: str, now: dt.datetim
     return spark.read.parquet(path)
 
 
-def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Drain the posting topic into the landing table, resumable from its checkpoint."""
+def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the posting topic into the landing table, resumable from its checkpoint.
+
+    Micro-batch size (files here, ``max_messages`` offsets with a Kafka
+    source) bounds each batch and never changes the landed rows.
+    """
     run_dir = run_dir or new_run_dir(spark, "landing")
-    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
+    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"),
+                                                 max_files_per_trigger)
     landing_path = os.path.join(run_dir, "landed")
     landing.land(stream, landing_path, os.path.join(run_dir, "rejects"), os.path.join(run_dir, "_checkpoint"))
     return landing.read_landed(spark, landing_path)

@@ -59,3 +59,9 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> tuple
         "partition", "offset", "key", "timestamp",
         F.when(F.col("value").isNull(), F.lit("null value")).otherwise(F.lit("not a JSON object")).alias("reason"))
     return landed, bad
+
+
+def publish_to_kafka(message_frame: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write (key, value) messages to a Kafka topic; needs the Kafka connector on the classpath."""
+    (message_frame.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
