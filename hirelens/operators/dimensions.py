@@ -1,19 +1,49 @@
 """Small dimension tables joined to large facts.
 
 A dimension is broadcast only after its row count is checked against a
-bound; beyond it the join stays a shuffle join, so a registry or alias
-table that grows by mistake never blows up executor memory.
+bound. Beyond the bound the join becomes a salted shuffle join: fact rows
+are spread over ``salt_buckets`` salts by a hash of their own columns and
+the dimension is replicated once per salt, so a key that holds a third of
+all fact rows is still split over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+DEFAULT_SALT_BUCKETS = 64
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[tuple[Column, str]], how: str,
+                   spread: list[Column], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``keys`` (fact expression, dimension column) pairs.
+
+    Broadcasts ``dim`` when it is within ``max_rows``; otherwise salts the
+    fact side by ``spread`` columns and replicates ``dim`` per salt. The
+    output has the fact columns and the dimension columns (no salt).
+    """
+    if is_small(dim, max_rows):
+        d = F.broadcast(dim)
+        cond = None
+        for fact_expr, dim_col in keys:
+            c = fact_expr == d[dim_col]
+            cond = c if cond is None else cond & c
+        return fact.join(d, cond, how)
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salt_buckets)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    cond = salted_fact["_salt"] == salted_dim["_salt"]
+    for fact_expr, dim_col in keys:
+        cond = cond & (fact_expr == salted_dim[dim_col])
+    return salted_fact.join(salted_dim, cond, how).drop(salted_fact["_salt"]).drop(salted_dim["_salt"])

@@ -344,7 +344,7 @@ def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None
 
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored snapshots plus every new snapshot of the posting stream, folded batch by batch."""
-    m = PostingModels(spark, data_dir)
+    m = PostingModels(spark, data_dir, store_snapshots=True)
     m.stored_snapshots
     fold = stream_snaps.SnapshotFold(spark, m.path("snapshots"), m.path("stream_additions"), m.path("stream_rejects"))
     stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
@@ -362,7 +362,7 @@ def stream_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_snapshots_incremental(spark: SparkSession, data_dir: str, lateness: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Stored snapshots after one incremental load of the staged posting messages."""
-    m = PostingModels(spark, data_dir)
+    m = PostingModels(spark, data_dir, store_snapshots=True)
     m.stored_snapshots
     staged, _ = stream_snaps.staged_stream_rows(tables.posting_messages(spark, data_dir))
     stream_snaps.load_snapshots_incremental(spark, m.path("snapshots"), staged, lateness)
@@ -373,7 +373,7 @@ def load_snapshots_incremental(spark: SparkSession, data_dir: str, lateness: dt.
 
 def catch_up_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots after replaying one strict high-water-mark load per 4-hour window of the backlog."""
-    m = PostingModels(spark, data_dir)
+    m = PostingModels(spark, data_dir, store_snapshots=True)
     staged = stream_snaps.staged_with_message_time(tables.posting_messages(spark, data_dir))
     table, report = stream_snaps.catch_up_loads(m.stored_snapshots, staged)
     report.write.mode("overwrite").parquet(m.path("catch_up_report"))
@@ -434,7 +434,7 @@ def _save(model, path: str) -> None:
 
 def learn_role_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
     """Predicted role category for every resolved posting; holdout accuracy goes to ``metrics``."""
-    m = PostingModels(spark, data_dir)
+    m = PostingModels(spark, data_dir, materialize=True)
     model, accuracy, predictions = learning.train_role_classifier(m.resolved, m.enriched)
     _save(model, m.path("role_model"))
     if metrics is not None:
@@ -444,7 +444,7 @@ def learn_role_classifier(spark: SparkSession, data_dir: str, metrics: dict | No
 
 def learn_seniority_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
     """Predicted seniority for every resolved posting; holdout accuracy goes to ``metrics``."""
-    m = PostingModels(spark, data_dir)
+    m = PostingModels(spark, data_dir, materialize=True)
     model, accuracy, predictions = learning.train_seniority_classifier(m.resolved, m.enriched)
     _save(model, m.path("seniority_model"))
     if metrics is not None:
@@ -454,7 +454,7 @@ def learn_seniority_classifier(spark: SparkSession, data_dir: str, metrics: dict
 
 def learn_fit_score(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
     """Predicted fit score for every enriched posting; holdout error and the mean baseline go to ``metrics``."""
-    m = PostingModels(spark, data_dir)
+    m = PostingModels(spark, data_dir, materialize=True)
     model, mae, base, predictions = learning.train_fit_model(m.enriched, m.latest_fit)
     _save(model, m.path("fit_model"))
     if metrics is not None:

@@ -1,10 +1,13 @@
 """The posting models, built in dependency order from landing and logs.
 
-The snapshot table is the one large shared input: it is written once,
-partitioned by ingest date, and every other model reads it back with only
-the columns it needs. Other models are lazy DataFrames; a pipeline that
-reads one of them several times asks for it to be written too
-(``materialize=True``), which also cuts the lineage.
+The snapshot table is the one large shared input. Runs that share it
+across several jobs or steps write it once, partitioned by ingest date
+(``store_snapshots=True`` or a stored ``snapshots_path``), and every model
+reads it back with only the columns it needs. A single query keeps the
+build inside its own plan, where Spark reuses the one shuffle that feeds
+every branch. Other models are lazy DataFrames; a pipeline that reads one
+of them several times asks for it to be written too (``materialize=True``),
+which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -47,9 +50,11 @@ class PostingModels:
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None, run_dir: str | None = None,
                  materialize: bool = False, check: bool = False, landed: DataFrame | None = None,
                  enrichment_log: DataFrame | None = None, fit_log: DataFrame | None = None,
-                 snapshots_path: str | None = None):
+                 snapshots_path: str | None = None, store_snapshots: bool = False):
         """``landed``, ``enrichment_log`` and ``fit_log`` replace the stored tables of ``data_dir``;
-        ``snapshots_path`` names an already stored snapshot table to use instead of a full build."""
+        ``snapshots_path`` names an already stored snapshot table to use instead of a full build;
+        with ``store_snapshots`` False a full build stays part of each query's plan instead of
+        being written first."""
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
@@ -60,6 +65,7 @@ class PostingModels:
         self._enrichment_log = enrichment_log
         self._fit_log = fit_log
         self.snapshots_path = snapshots_path
+        self.store_snapshots = store_snapshots or materialize or check
 
     def path(self, name: str) -> str:
         return os.path.join(self.run_dir, name)
@@ -99,6 +105,8 @@ class PostingModels:
         """The snapshot table as stored, including its ingest_date partition column."""
         if self.snapshots_path:
             stored = read_snapshots(self.spark, self.snapshots_path)
+        elif not self.store_snapshots:
+            return history.build_snapshots(self.staged).withColumn(PARTITION_COLUMN, F.to_date("ingested_at"))
         else:
             path = self.path("snapshots")
             write_snapshots(history.build_snapshots(self.staged), path)

@@ -48,7 +48,7 @@ def refresh_models(spark: SparkSession, data_dir: str, as_of=None, run_dir: str
     depend on it; all audits run at the end. Returns one row per model.
     """
     run_dir = run_dir or new_run_dir(spark, "refresh")
-    initial = PostingModels(spark, data_dir, as_of=as_of, run_dir=run_dir)
+    initial = PostingModels(spark, data_dir, as_of=as_of, run_dir=run_dir, store_snapshots=True)
     initial.stored_snapshots
     staged, _ = stream_snaps.staged_stream_rows(tables.posting_messages(spark, data_dir))
     mark = stream_snaps.load_snapshots_incremental(spark, initial.path("snapshots"), staged)

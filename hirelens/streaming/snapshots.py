@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import history, marts, staging
-from hirelens.operators.dimensions import bounded_broadcast
+from hirelens.operators.dimensions import join_dimension
 from hirelens.plans.models import PARTITION_COLUMN, write_snapshots
 from hirelens.sources.messages import decode_messages
 
@@ -189,8 +189,10 @@ def catch_up_loads(base: DataFrame, staged: DataFrame, window: str = "4 hours")
         "mark_before", F.greatest(F.coalesce(base_mark, F.lit(EMPTY_TABLE_MARK.isoformat(sep=" ")).cast("timestamp_ntz")),
                                   F.coalesce(F.max("load_max").over(earlier),
                                              F.lit(EMPTY_TABLE_MARK.isoformat(sep=" ")).cast("timestamp_ntz"))))
-    marks = bounded_broadcast(marks.select("load_start", "mark_before", "rows", "load_max"))
-    judged = rows.join(marks.select("load_start", "mark_before"), "load_start")
+    marks = marks.select("load_start", "mark_before", "rows", "load_max")
+    window_marks = marks.select(F.col("load_start").alias("mark_start"), "mark_before")
+    judged = join_dimension(rows, window_marks, [(rows["load_start"], "mark_start")], "inner",
+                            spread=[rows["listing_id"], rows["ingested_at"]]).drop("mark_start")
     taken = judged.filter(F.col("ingested_at") > F.col("mark_before"))
     added = history.build_snapshots(taken.drop("load_start", "mark_before", "message_time"))
     base_tail = base.filter(F.col("ingested_at") >= F.coalesce(base_mark, F.current_timestamp().cast("timestamp_ntz")))

@@ -192,3 +192,17 @@ def test_report_figures_on_empty_input(spark):
     m = spark.createDataFrame([], "company string, fit_score int, remote_type string")
     k = reports.summary_kpis(m).collect()
     assert len(k) == 1 and k[0].active_postings == 0 and k[0].avg_fit_score is None and k[0].remote_pct is None
+
+
+def test_salted_dimension_join_equals_the_broadcast_join(spark):
+    from hirelens.operators.dimensions import join_dimension
+
+    # A hot key: most fact rows share one skill.
+    fact = spark.createDataFrame([(f"k{i}", "SQL" if i % 4 else f"s{i % 7}") for i in range(400)], "posting_key string, skill string")
+    dim = spark.createDataFrame([("sql", "SQL!"), ("s3", "S3!")], "alias_key string, canonical string")
+    args = (fact, dim, [(F.lower(fact["skill"]), "alias_key")], "left")
+    small = join_dimension(*args, spread=[fact["posting_key"]])
+    salted = join_dimension(*args, spread=[fact["posting_key"]], max_rows=1, salt_buckets=8)
+    def rows(df):
+        return sorted((r.posting_key, r.skill, r.canonical) for r in df.collect())
+    assert rows(small) == rows(salted) and len(rows(salted)) == 400
