@@ -76,8 +76,8 @@ def seniority_from(title: Column) -> Column:
     t = F.lower(F.coalesce(title, F.lit("")))
     return (F.when(t == "", F.lit("unknown"))
             .when(t.rlike(r"\b(manager|director|head of|vp)\b"), F.lit("manager"))
-            .when(t.rlike(r"\bstaff\b"), F.lit("staff"))
-            .when(t.rlike(r"\b(lead|principal)\b"), F.lit("lead"))
+            .when(t.rlike(r"\b(staff|principal)\b"), F.lit("staff"))
+            .when(t.rlike(r"\blead\b"), F.lit("lead"))
             .when(t.rlike(r"\b(senior|sr|snr)\b"), F.lit("senior"))
             .when(t.rlike(r"\b(junior|jr|entry|intern|associate)\b"), F.lit("junior"))
             .otherwise(F.lit("mid")))
@@ -97,10 +97,12 @@ def remote_type_from(title: Column, location: Column, description: Column) -> Co
 def role_from(title: Column) -> Column:
     t = F.lower(F.coalesce(title, F.lit("")))
     return (F.when(t.contains("analytics engineer"), F.lit("Analytics Engineer"))
-            .when(t.contains("data engineer") | t.contains("data platform"), F.lit("Data Engineer"))
+            .when(t.rlike(r"data (engineer|architect|platform)|ingénieur données|ingeniero de datos|dateningenieur"),
+                  F.lit("Data Engineer"))
             .when(t.rlike(r"\b(ml|machine learning)\b.*engineer|mlops"), F.lit("ML Engineer"))
             .when(t.contains("data scientist") | t.contains("data science"), F.lit("Data Scientist"))
             .when(t.rlike(r"\bbi\b|business intelligence"), F.lit("BI"))
+            .when(t.rlike(r"program analyst"), F.lit("Other"))
             .when(t.rlike(r"analyst|analytics"), F.lit("Data Analyst"))
             .otherwise(F.lit("Other")))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,47 +48,82 @@ def rule_tokens() -> Column:
 
 
 def text_tokens() -> Column:
-    """Tokens of title (words and pairs), company, location, description and the rule answers."""
+    """Tokens of title (words and pairs), company, location and description."""
     return F.concat(_words("title", "t:"), _pairs("title", "tp:"), _words("company", "c:"),
-                    _words("location", "l:"), _words("description", "d:"), rule_tokens(), rule_tokens())
+                    _words("location", "l:"), _words("description", "d:"))
 
 
 def _classifier(label: str, num_features: int = 1 << 16) -> Pipeline:
+    """Text tokens weighted by TF-IDF, plus the rule answers as their own unweighted block
+    (IDF would discount them for appearing in every posting)."""
     return Pipeline(stages=[
         StringIndexer(inputCol=label, outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
+        IDF(inputCol="tf", outputCol="tfidf"),
+        HashingTF(inputCol="rules", outputCol="rule_tf", numFeatures=1 << 10),
+        VectorAssembler(inputCols=["tfidf", "rule_tf"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
     ])
 
 
-def train_label_model(postings: DataFrame, labelled: DataFrame, label: str, allowed: list[str]):
+def is_validation() -> Column:
+    """Training rows set aside to tune the rule weight: posting_key MD5 starting with 4 or 5."""
+    return F.substring(F.md5(F.coalesce(F.col("posting_key"), F.lit(""))), 1, 1).isin("4", "5")
+
+
+RULE_WEIGHTS = [0.0, 0.25, 0.5, 1.0, 2.0]
+
+
+def _stacked(scored: DataFrame, labels: list[str], rule_col: str, weight: float) -> Column:
+    """Class with the greatest probability plus ``weight`` on the rule's answer."""
+    probs = vector_to_array(F.col("probability"))
+    rule_index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(rule_col)) - 1
+    boosted = F.transform(probs, lambda p, i: p + F.when(i == rule_index, F.lit(weight)).otherwise(F.lit(0.0)))
+    best = F.array_position(boosted, F.array_max(boosted)) - 1
+    return F.element_at(F.array(*[F.lit(x) for x in labels]), (best + 1).cast("int"))
+
+
+def train_label_model(postings: DataFrame, labelled: DataFrame, label: str, allowed: list[str], rule: Column):
     """Fit a text classifier for ``label``; returns (model, holdout accuracy, predictions per posting).
 
     ``postings`` needs posting_key, title, company, location, description;
-    ``labelled`` needs posting_key and ``label``. Labels outside ``allowed``
-    are ignored. Every posting gets a prediction from ``allowed``.
+    ``labelled`` needs posting_key and ``label``; ``rule`` is the offline
+    rule's answer from the same fields. The final answer adds a weight to
+    the rule's class; the weight is chosen on a validation slice of the
+    training rows, so small training sets lean on the rule and large ones on
+    the model. Labels outside ``allowed`` are ignored. Every posting gets a
+    prediction from ``allowed``.
     """
-    feats = postings.select("posting_key", text_tokens().alias("tokens"))
+    feats = postings.select("posting_key", text_tokens().alias("tokens"), rule_tokens().alias("rules"),
+                            rule.alias("rule_answer"))
     labels = labelled.filter(F.col(label).isin(allowed)).select("posting_key", label)
     data = feats.join(labels, "posting_key").withColumn("holdout", is_holdout())
     train = data.filter(~F.col("holdout"))
+    tuning = _classifier(label).fit(train.filter(~is_validation()))
+    validation = tuning.transform(train.filter(is_validation()))
+    tuning_labels = tuning.stages[0].labels
+    scores = validation.agg(*[F.avg((_stacked(validation, tuning_labels, "rule_answer", w) == F.col(label))
+                                    .cast("double")).alias(f"w{i}") for i, w in enumerate(RULE_WEIGHTS)]).first()
+    ranked = [(scores[f"w{i}"] if scores[f"w{i}"] is not None else 0.0, -i) for i in range(len(RULE_WEIGHTS))]
+    weight = RULE_WEIGHTS[-max(ranked)[1]]
     model = _classifier(label).fit(train)
-    indexer = model.stages[0]
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    test = to_label.transform(model.transform(data.filter(F.col("holdout"))))
-    accuracy = test.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0]
-    scored = to_label.transform(model.transform(feats.withColumn(label, F.lit(allowed[0]))))
-    predictions = scored.select("posting_key", F.col("predicted").alias(label))
+    model_labels = model.stages[0].labels
+    test = model.transform(data.filter(F.col("holdout")))
+    accuracy = test.agg(F.avg((_stacked(test, model_labels, "rule_answer", weight) == F.col(label))
+                              .cast("double"))).first()[0]
+    scored = model.transform(feats.withColumn(label, F.lit(allowed[0])))
+    predictions = scored.select("posting_key", _stacked(scored, model_labels, "rule_answer", weight).alias(label))
     return model, accuracy, predictions
 
 
 def train_role_classifier(postings: DataFrame, enriched: DataFrame):
-    return train_label_model(postings, enriched.filter(F.col("is_enriched")), "role_category", ROLE_CATEGORIES)
+    return train_label_model(postings, enriched.filter(F.col("is_enriched")), "role_category", ROLE_CATEGORIES,
+                             role_from(F.col("title")))
 
 
 def train_seniority_classifier(postings: DataFrame, enriched: DataFrame):
-    return train_label_model(postings, enriched.filter(F.col("is_enriched")), "seniority", SENIORITY_LEVELS)
+    return train_label_model(postings, enriched.filter(F.col("is_enriched")), "seniority", SENIORITY_LEVELS,
+                             seniority_from(F.col("title")))
 
 
 def fit_tokens() -> Column:
@@ -103,24 +139,68 @@ def _numeric(col: str) -> Column:
     return F.coalesce(F.col(col).cast("double"), F.lit(-1.0))
 
 
+RESIDUAL_WEIGHTS = [0.0, 0.5, 1.0]
+PRIOR_STRENGTH = 3.0
+MIN_VALIDATION_ROWS = 50
+
+
+def _role_prior(train: DataFrame) -> tuple[DataFrame, float]:
+    """Per extracted role, the mean training score shrunk toward the overall mean."""
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    per_role = train.groupBy("role_key").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+    prior = per_role.select("role_key", ((F.col("s") + F.lit(PRIOR_STRENGTH * overall)) /
+                                         (F.col("n") + F.lit(PRIOR_STRENGTH))).alias("prior"))
+    return prior, overall
+
+
+def _with_prior(df: DataFrame, prior: DataFrame, overall: float) -> DataFrame:
+    return df.join(prior, "role_key", "left").withColumn("prior", F.coalesce(F.col("prior"), F.lit(overall)))
+
+
+def _fit_residuals(train: DataFrame, num_features: int):
+    prior, overall = _role_prior(train)
+    staged = _with_prior(train, prior, overall).withColumn("residual", F.col("label") - F.col("prior"))
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
+        VectorAssembler(inputCols=["tf", "years", "smin", "smax"], outputCol="features"),
+        GBTRegressor(labelCol="residual", maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
+    ])
+    return pipeline.fit(staged), prior, overall
+
+
+def _predict(model, prior: DataFrame, overall: float, df: DataFrame, weight: float) -> DataFrame:
+    scored = model.transform(_with_prior(df, prior, overall))
+    value = F.col("prior") + F.lit(weight) * F.col("prediction")
+    return scored.withColumn("p", F.greatest(F.lit(0.0), F.least(F.lit(100.0), value)))
+
+
 def train_fit_model(enriched: DataFrame, fit_latest: DataFrame, num_features: int = 1 << 12):
-    """Regress logged fit scores on enriched fields; returns (model, holdout MAE, mean-predictor MAE, predictions)."""
+    """Regress logged fit scores on enriched fields; returns (model, holdout MAE, mean-predictor MAE, predictions).
+
+    The prediction is a per-role mean shrunk toward the overall mean, plus
+    boosted trees on the remaining error scaled by a weight chosen on a
+    validation slice of the training rows. With fewer than
+    ``MIN_VALIDATION_ROWS`` validation rows there is too little evidence to
+    weigh the trees, and the role mean stands alone.
+    """
     feats = enriched.select("posting_key", fit_tokens().alias("tokens"), _numeric("min_years_experience").alias("years"),
-                            _numeric("salary_min").alias("smin"), _numeric("salary_max").alias("smax"))
+                            _numeric("salary_min").alias("smin"), _numeric("salary_max").alias("smax"),
+                            F.coalesce(F.col("role_category"), F.lit("")).alias("role_key"))
     labels = fit_latest.filter(F.col("fit_score").between(0, 100)).select(
         "posting_key", F.col("fit_score").cast("double").alias("label"))
     data = feats.join(labels, "posting_key").withColumn("holdout", is_holdout())
     train = data.filter(~F.col("holdout"))
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        VectorAssembler(inputCols=["tf", "years", "smin", "smax"], outputCol="features"),
-        GBTRegressor(maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
-    ])
-    model: PipelineModel = pipeline.fit(train)
-    clipped = F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.col("prediction")))
+    tune_model, tune_prior, tune_overall = _fit_residuals(train.filter(~is_validation()), num_features)
+    validation = train.filter(is_validation())
+    weight = 0.0
+    if validation.count() >= MIN_VALIDATION_ROWS:
+        errors = [(_predict(tune_model, tune_prior, tune_overall, validation, w)
+                   .agg(F.avg(F.abs(F.col("p") - F.col("label")))).first()[0], i) for i, w in enumerate(RESIDUAL_WEIGHTS)]
+        weight = RESIDUAL_WEIGHTS[min((e if e is not None else float("inf"), i) for e, i in errors)[1]]
+    model, prior, overall = _fit_residuals(train, num_features)
     mean_train = train.agg(F.avg("label")).first()[0]
-    test = model.transform(data.filter(F.col("holdout"))).withColumn("p", clipped)
+    test = _predict(model, prior, overall, data.filter(F.col("holdout")), weight)
     m = test.agg(F.avg(F.abs(F.col("p") - F.col("label"))).alias("mae"),
                  F.avg(F.abs(F.lit(mean_train) - F.col("label"))).alias("base")).first()
-    predictions = model.transform(feats).select("posting_key", clipped.alias("predicted_fit"))
+    predictions = _predict(model, prior, overall, feats, weight).select("posting_key", F.col("p").alias("predicted_fit"))
     return model, m["mae"], m["base"], predictions
