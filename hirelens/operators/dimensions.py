@@ -20,11 +20,6 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[tuple[Column, str]], how: str,
                    spread: list[Column], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:

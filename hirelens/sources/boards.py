@@ -180,9 +180,14 @@ def map_provider(responses: DataFrame, registry: DataFrame, provider: str) -> Da
     return map_responses(responses, registry, [provider], relevant_only=False)
 
 
-def ingest(responses: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(canonical postings of all providers, rejected responses)."""
-    return map_responses(responses, registry), rejects(responses)
+def ingest(responses: DataFrame, registry: DataFrame, extra: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(canonical postings of all providers, rejected responses).
+
+    ``extra`` canonical frames (for example postings mapped elsewhere) are
+    combined in by column name.
+    """
+    postings = map_responses(responses, registry)
+    return (combine(postings, *extra) if extra else postings), rejects(responses)
 
 
 _REMOTE_PAYLOADS = {

@@ -24,6 +24,7 @@ def _registry(spark):
 
 
 def test_each_provider_maps_and_bad_bodies_are_rejected(spark):
+    # Response bodies, including the truncated and HTML ones, are made up for the test.
     adzuna = json.dumps({"results": [
         {"id": "1", "title": "Data Engineer (Remote)", "company": {"display_name": "X Inc"},
          "location": {"display_name": "Austin"}, "redirect_url": "u", "description": "d", "salary_min": 100000,
@@ -85,6 +86,7 @@ def test_map_provider_keeps_non_data_titles_and_attach_skips_unknown_boards(spar
 
 
 def test_messages_round_trip(spark):
+    # The posting is made up for the test.
     posting = spark.createDataFrame([
         ("adzuna", "1", "Café Ltd", "  Data Engineer ", "Zürich", "u", "d\nline", True, 1.5, None, "USD",
          dt.datetime(2026, 1, 1, 0, 0, 0, 123000), None, '{"id": "1", "n": [1, 2.5, null]}'),

@@ -19,6 +19,7 @@ def ts(s):
 
 
 def landed(spark, rows):
+    """Landed rows made up for the tests; unspecified columns default to NULL."""
     full = []
     for r in rows:
         base = dict.fromkeys(LANDED_COLS)
