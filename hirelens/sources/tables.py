@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens import schemas
 
@@ -36,9 +37,9 @@ def _conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
-def spark_schema(ddl: str):
-    from pyspark.sql import types as T
-    return T._parse_datatype_string(ddl)
+def spark_schema(ddl: str) -> T.StructType:
+    """A declared schema from its DDL text."""
+    return T.StructType.fromDDL(ddl)
 
 
 def landed_postings(spark: SparkSession, data_dir: str) -> DataFrame:

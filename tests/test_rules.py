@@ -207,3 +207,25 @@ def test_salted_dimension_join_equals_the_broadcast_join(spark):
     def rows(df):
         return sorted((r.posting_key, r.skill, r.canonical) for r in df.collect())
     assert rows(small) == rows(salted) and len(rows(salted)) == 400
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    rows = [{"company": "Acme", "title": "Data Engineer", "location": "Austin", "source_posting_id": str(i),
+             "posted_at": "2026-03-08T02:30:00-05:00", "ingested_at": ts("2026-03-08 02:30:00.250")} for i in range(3)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            snaps = history.build_snapshots(staging.stage_postings(landed(spark, rows)))
+            results.append((sorted((r.snapshot_id, r.posted_at) for r in snaps.collect()),
+                            [tuple(r) for r in marts.market_trends(snaps).collect()],
+                            spark.range(1).select(times.to_iso_utc(F.lit("2026-03-08 02:30:00").cast("timestamp_ntz"))).first()[0]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for other in results[1:]:
+        assert other[0] == results[0][0]
+        assert other[1] == results[0][1]
+        assert other[2] == results[0][2]
+    assert results[0][0][0][1] == ts("2026-03-08 07:30:00")
+    assert results[0][2] == "2026-03-08T02:30:00.000000+00:00"
