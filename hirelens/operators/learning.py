@@ -9,7 +9,7 @@ Postings whose posting_key MD5 starts with 0-3 are held out.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
