@@ -110,3 +110,22 @@ def test_catch_up_equals_a_load_by_load_replay(spark, data_root, tmp_path):
     assert got == sorted(ids)
     rep = report.collect()
     assert sum(r.rows_taken + r.rows_skipped_late for r in rep) == len(rows)
+
+
+def test_stream_trends_survive_a_restart(spark, folder, tmp_path):
+    msgs = tables.posting_messages(spark, folder)
+    ranked = msgs.withColumn("part", F.ntile(3).over(Window.orderBy("timestamp", "partition", "offset")))
+    src = str(tmp_path / "topic")
+    for i in (1, 2):
+        ranked.filter(F.col("part") == i).drop("part").coalesce(1).write.parquet(os.path.join(src, f"file{i}"))
+    fold = ss.SnapshotFold(spark, None, str(tmp_path / "adds"), str(tmp_path / "rej"))
+    args = (str(tmp_path / "trends"), str(tmp_path / "ck"))
+    ss.stream_market_trends(stream_sources.message_files_stream(spark, src + "/*", 1), fold, *args)
+    ranked.filter(F.col("part") == 3).drop("part").coalesce(1).write.parquet(os.path.join(src, "file3"))
+    resumed = ss.stream_market_trends(stream_sources.message_files_stream(spark, src + "/*", 1), fold, *args).collect()
+
+    once = ss.SnapshotFold(spark, None, str(tmp_path / "adds1"), str(tmp_path / "rej1"))
+    single = ss.stream_market_trends(stream_sources.message_files_stream(spark, src + "/*"), once,
+                                     str(tmp_path / "trends1"), str(tmp_path / "ck1")).collect()
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in single]
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in marts.market_trends(fold.table()).collect()]
