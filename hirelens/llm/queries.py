@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.bpe import encode_documents
@@ -17,14 +17,16 @@ from hirelens.llm.top_products import top_products
 from hirelens.llm.toxicity import score_toxicity
 from hirelens.sources.tables import read_table
 
-#: Documents held out from learning are those with this remainder of a checksum of their id.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+def held_out() -> Column:
+    """Whether a document is held out from learning, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of documents that are not held out."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), usable=~HELD_OUT)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", "predicted")
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), usable=~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weight of every document and whether resampling keeps it, learned from documents that are not held out."""
-    chosen = select_by_importance(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), usable=~HELD_OUT)
-    return chosen.select("doc_id", HELD_OUT.alias("held_out"), "log_weight", "draw", "kept")
+    chosen = select_by_importance(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), usable=~held_out())
+    return chosen.select("doc_id", held_out().alias("held_out"), "log_weight", "draw", "kept")
 
 
 def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
