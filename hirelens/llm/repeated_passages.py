@@ -6,8 +6,8 @@ text itself asks for it: of all places in a passage, the one whose leading bytes
 have the smallest hash. Equal passages choose equal places, so whatever repeats
 still meets. The chosen suffixes are dealt into ranges between sampled splitters,
 each range is sorted by leading bytes, surroundings and document, and neighbours are
-compared. Where only part of the surroundings repeats, the passages in question go
-through the same sort one by one.
+compared. Where the surroundings repeat on one side only, the passages in question
+go through the same sort one by one.
 
 Texts are packed into chunks once. Chunks and ranges exchange sorted keys and get
 back for each whether an earlier document has it.
@@ -29,31 +29,30 @@ from hirelens.session import new_run_dir
 
 #: Leading bytes that suffixes are first sorted by.
 LEAD = 24
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 2_000_000
 RANGE_BYTES = 16_000_000
 #: Bytes kept of each sort key; documents of one range are told apart by both keys together.
-LEAD_KEY, REST_KEY = 5, 6
+LEAD_KEY, REST_KEY = 5, 8
 
 _K = np.random.default_rng(31).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODES = np.random.default_rng(32).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64(2**32 - 1)
+#: The second key tells what lies left and right of the leading bytes in 12 bits each, and all surroundings in the other 40.
+_SIDE = np.uint64(0xFFF << 52)
 
 
 def _joined(h: np.ndarray, step: int, k: int) -> np.ndarray:
     return h[:-step] * _K[k] + h[step:]
 
 
-def _string_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the LEAD bytes, and of the ``length`` bytes, that begin at each place."""
-    h, size, k = _CODES[data], 1, 0
-    lead = None
-    while 2 * size <= length:
-        if size < LEAD <= 2 * size:
-            lead = _joined(h, LEAD - size, 8)
-        h, size, k = _joined(h, size, k), 2 * size, k + 1
-    if lead is None:
-        lead = _joined(h, LEAD - size, 8)
-    return textbytes.mix(lead), textbytes.mix(_joined(h, length - size, 9) if length > size else h)
+def _string_hashes(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each of the rising lengths, hashes of the strings of that many bytes that begin at each place."""
+    h, size, k, out = _CODES[data], 1, 0, []
+    for length in lengths:
+        while 2 * size <= length:
+            h, size, k = _joined(h, size, k), 2 * size, k + 1
+        out.append(textbytes.mix(_joined(h, length - size, 8) if length > size else h))
+    return out
 
 
 class Chunk:
@@ -64,7 +63,9 @@ class Chunk:
         room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(data)) >= length
         if not room.any():
             return
-        lead, self.hashes = _string_hashes(data, length)
+        # A passage reaches beyond the leading bytes by at least half of the rest, on one side or the other.
+        reach = -(-(length - LEAD) // 2)
+        lead, wide, self.hashes = _string_hashes(data, (LEAD, LEAD + reach, length))
         least = (lead & ~_PLACE) | np.arange(len(lead), dtype=np.uint64)
         size, wanted = 1, length - LEAD + 1
         while 2 * size <= wanted:
@@ -76,9 +77,10 @@ class Chunk:
         self.first = np.flatnonzero(np.diff(chosen, prepend=-1))
         self.last = np.append(self.first[1:], len(chosen)) - 1
         place, a, b = chosen[self.first], self.passages[self.first], self.passages[self.last]
-        around = self.hashes[a] * _K[10] + self.hashes[b] * _K[11] + ((b - a) * 4096 + place - a).astype(np.uint64)
+        around = textbytes.mix(self.hashes[a] * _K[10] + self.hashes[b] * _K[11] + ((b - a) * 4096 + place - a).astype(np.uint64))
+        left, right = wide[np.maximum(place - reach, 0)], wide[np.minimum(place, len(wide) - 1)]
         self.docs = doc_ids[np.searchsorted(ends, a, side="right")]
-        self.keys = lead[place], textbytes.mix(around)
+        self.keys = lead[place], (left & _SIDE) | (right & _SIDE) >> np.uint64(12) | around >> np.uint64(24)
 
     def open_keys(self, open_: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
         """Passages of the suffixes marked open, each with a key and document of its own."""
@@ -98,16 +100,22 @@ def _distinct(keys: tuple[np.ndarray, np.ndarray], docs: np.ndarray) -> tuple[np
 
 
 def _cut(values: np.ndarray, size: int) -> bytes:
-    """The ``size`` high bytes of each 64-bit value."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+    """The ``size`` high bytes of each 64-bit value, first bytes first, so that equal ones compress."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
 def _uncut(packed: bytes, size: int) -> np.ndarray:
     out = np.zeros((len(packed) // size, 8), np.uint8)
-    out[:, :size] = np.frombuffer(packed, np.uint8).reshape(-1, size)
+    out[:, :size] = np.frombuffer(packed, np.uint8).reshape(size, -1).T
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def _steps(rising: np.ndarray) -> np.ndarray:
+    """Differences of the parts that are kept of rising keys; their sums give these parts back."""
+    low = np.uint64(64 - 8 * LEAD_KEY)
+    return np.diff(rising >> low, prepend=np.uint64(0)) << low
+
+
 def _questions(chunk: int, keys: tuple[np.ndarray, np.ndarray], docs: np.ndarray, splitters: np.ndarray) -> list[dict]:
     """For every range the chunk's distinct keys in order, each with the first document that has it."""
     order, new = _distinct(keys, docs)
@@ -115,16 +123,28 @@ def _questions(chunk: int, keys: tuple[np.ndarray, np.ndarray], docs: np.ndarray
     lead, rest = keys[0][head], keys[1][head]
     holders, holder = np.unique(docs[head], return_inverse=True)
     cuts = np.searchsorted(lead, splitters, side="left")
-    return [{"chunk": chunk, "part": part, "lead": _cut(lead[a:b], LEAD_KEY), "rest": _cut(rest[a:b], REST_KEY),
+    return [{"chunk": chunk, "part": part, "lead": _cut(_steps(lead[a:b]), LEAD_KEY), "rest": _cut(rest[a:b], REST_KEY),
              "holder": holder[a:b].astype("<u4" if len(holders) > 2**16 else "<u2").tobytes(), "holders": holders.tobytes()}
             for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(head)])) if b > a]
 
 
+def _shared_in_part(lead: np.ndarray, part: np.ndarray, rest: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Rows whose first key and ``part`` of the second also occur in another document with another second key."""
+    order = np.lexsort((rest, part, lead))
+    new = (np.diff(lead[order], prepend=~lead[order[0]]) != 0) | (np.diff(part[order], prepend=~part[order[0]]) != 0)
+    begins = np.flatnonzero(new)
+    new_rest = new | (np.diff(rest[order], prepend=~rest[order[0]]) != 0)
+    shared = (np.add.reduceat(new_rest, begins, dtype=np.int64) > 1) & (np.minimum.reduceat(docs[order], begins) < np.maximum.reduceat(docs[order], begins))
+    out = np.empty(len(order), bool)
+    out[order] = np.repeat(shared, np.diff(np.append(begins, len(order))))
+    return out
+
+
 def _answers(rows: pa.Table) -> pa.Table:
-    """Sort one range and tell for each row whether an earlier document has both its keys, and whether documents share the first but not the second."""
+    """Sort one range and tell for each row whether an earlier document has both its keys, and whether another shares them on one side."""
     lead, rest, docs, sizes = [], [], [], []
     for row in rows.select(["lead", "rest", "holder", "holders"]).to_pylist():
-        lead.append(_uncut(row["lead"], LEAD_KEY))
+        lead.append(np.cumsum(_uncut(row["lead"], LEAD_KEY), dtype=np.uint64))
         rest.append(_uncut(row["rest"], REST_KEY))
         holders = np.frombuffer(row["holders"], np.int64)
         docs.append(holders[np.frombuffer(row["holder"], "<u4" if len(holders) > 2**16 else "<u2")])
@@ -132,16 +152,13 @@ def _answers(rows: pa.Table) -> pa.Table:
     lead, rest, docs = map(np.concatenate, (lead, rest, docs))
     order, new = _distinct((lead, rest), docs)
     begins = np.flatnonzero(new)
-    lowest = np.repeat(docs[order][begins], np.diff(np.append(begins, len(order))))
-    repeated, varied_rows = np.empty(len(order), bool), np.empty(len(order), bool)
-    repeated[order] = lowest < docs[order]
-    leads = np.flatnonzero(np.diff(lead[order], prepend=lead[order[0]] + np.uint64(1)) != 0)
-    varied = (np.add.reduceat(new, leads, dtype=np.int64) > 1) & (np.minimum.reduceat(docs[order], leads) < np.maximum.reduceat(docs[order], leads))
-    varied_rows[order] = np.repeat(varied, np.diff(np.append(leads, len(order))))
+    repeated = np.empty(len(order), bool)
+    repeated[order] = np.repeat(docs[order][begins], np.diff(np.append(begins, len(order)))) < docs[order]
+    varied = _shared_in_part(lead, rest & _SIDE, rest, docs) | _shared_in_part(lead, rest << np.uint64(12) & _SIDE, rest, docs)
     ends = np.cumsum(sizes)
-    return pa.table({"chunk": rows["chunk"], "part": rows["part"],
-                     "repeated": pa.array([np.packbits(repeated[b - n:b]).tobytes() for b, n in zip(ends, sizes)], pa.binary()),
-                     "varied": pa.array([np.packbits(varied_rows[b - n:b]).tobytes() for b, n in zip(ends, sizes)], pa.binary())})
+    return pa.table({"chunk": rows["chunk"], "part": rows["part"]} | {
+        name: pa.array([np.packbits(marks[b - n:b]).tobytes() for b, n in zip(ends, sizes)], pa.binary())
+        for name, marks in (("repeated", repeated), ("varied", varied))})
 
 
 def _told(keys: tuple[np.ndarray, np.ndarray], docs: np.ndarray, splitters: np.ndarray, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -221,30 +238,29 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         answers = questions.groupBy("part").applyInArrow(lambda rows: _answers(rows), _ANSWER)
         return answers.groupBy(F.col("chunk").alias("asked")).agg(F.collect_list(F.struct("part", "repeated", "varied")).alias("answers"))
 
-    def settle(row: dict) -> list[dict]:
-        """Passages that are surely repeated, as runs; and questions about those that may be."""
+    def opened(row: dict) -> tuple[Chunk, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """Which suffixes have all their passages in an earlier document, and the single passages still to ask about."""
         chunk = Chunk(*_unpack(row), length)
         if not len(chunk.passages):
-            return []
+            return chunk, np.zeros(0, bool), chunk.passages, (), chunk.passages
         gone, varied = _told(chunk.keys, chunk.docs, splitters, row["answers"] or [])
-        runs = np.stack([chunk.passages[chunk.first[gone]], chunk.passages[chunk.last[gone]]])
-        passages, keys, holders = chunk.open_keys(varied & ~gone)
-        state = {"chunk": row["chunk"], "part": -1, "lead": runs.tobytes(), "rest": passages.tobytes(),
-                 "holder": keys[0].tobytes(), "holders": holders.tobytes()}
-        return [state, *(_questions(row["chunk"], keys, holders, splitters) if len(passages) else [])]
+        return chunk, gone, *chunk.open_keys(varied & ~gone)
+
+    def ask_again(row: dict) -> list[dict]:
+        _, _, passages, keys, holders = opened(row)
+        return _questions(row["chunk"], keys, holders, splitters) if len(passages) else []
 
     def finish(row: dict) -> list[dict]:
         doc_ids, ends, data = _unpack(row)
+        chunk, gone, passages, keys, holders = opened(row)
         depth = np.zeros(len(data) + 1, np.int32)
-        if row["lead"]:
-            runs, passages = np.frombuffer(row["lead"], np.int64).reshape(2, -1), np.frombuffer(row["rest"], np.int64)
-            np.add.at(depth, runs[0], 1)
-            np.add.at(depth, runs[1] + length, -1)
-            if len(passages):
-                h = np.frombuffer(row["holder"], np.uint64)
-                gone = passages[_told((h, textbytes.mix(h * _K[12])), np.frombuffer(row["holders"], np.int64), splitters, row["answers"] or [])[0]]
-                np.add.at(depth, gone, 1)
-                np.add.at(depth, gone + length, -1)
+        if len(gone):
+            np.add.at(depth, chunk.passages[chunk.first[gone]], 1)
+            np.add.at(depth, chunk.passages[chunk.last[gone]] + length, -1)
+        if len(passages):
+            single = passages[_told(keys, holders, splitters, row["more_answers"] or [])[0]]
+            np.add.at(depth, single, 1)
+            np.add.at(depth, single + length, -1)
         removed = np.cumsum(depth[:-1]) > 0
         out = []
         for doc, a, b in zip(doc_ids.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
@@ -253,12 +269,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             out.append({"doc_id": doc, "n_bytes": b - a, "n_removed": int(own.sum()), "n_spans": spans, "kept_text": data[a:b][~own].tobytes()})
         return out
 
-    first = answered(chunks.mapInArrow(_rows_of(_QUESTION, ask), _QUESTION))
-    chunks.join(first, chunks["chunk"] == first["asked"], "left").drop("asked").mapInArrow(_rows_of(_QUESTION, settle), _QUESTION) \
-        .write.parquet(f"{path}/settled")
-    settled = spark.read.schema(_QUESTION).parquet(f"{path}/settled")
-    second = answered(settled.where("part >= 0"))
-    state = settled.where("part = -1").drop("part").withColumnRenamed("chunk", "own")
+    answered(chunks.mapInArrow(_rows_of(_QUESTION, ask), _QUESTION)).write.parquet(f"{path}/answers")
+    answers = spark.read.parquet(f"{path}/answers")
+    told = chunks.join(answers, chunks["chunk"] == answers["asked"], "left").drop("asked")
+    more = answered(told.mapInArrow(_rows_of(_QUESTION, ask_again), _QUESTION)).withColumnRenamed("answers", "more_answers")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"
-    return chunks.join(state, chunks["chunk"] == state["own"], "left").join(second, chunks["chunk"] == second["asked"], "left") \
-        .mapInArrow(_rows_of(result, finish), result)
+    return told.join(more, told["chunk"] == more["asked"], "left").mapInArrow(_rows_of(result, finish), result)
