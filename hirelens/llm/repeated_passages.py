@@ -30,7 +30,7 @@ from hirelens.session import new_run_dir
 #: Leading bytes that suffixes are first sorted by.
 LEAD = 24
 CHUNK_BYTES = 2_000_000
-RANGE_BYTES = 16_000_000
+RANGE_BYTES = 6_000_000
 #: Bytes kept of each sort key; documents of one range are told apart by both keys together.
 LEAD_KEY, REST_KEY = 5, 8
 
@@ -122,9 +122,10 @@ def _questions(chunk: int, keys: tuple[np.ndarray, np.ndarray], docs: np.ndarray
     head = order[new]
     lead, rest = keys[0][head], keys[1][head]
     holders, holder = np.unique(docs[head], return_inverse=True)
+    packed_holders = np.diff(holders, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
     cuts = np.searchsorted(lead, splitters, side="left")
     return [{"chunk": chunk, "part": part, "lead": _cut(_steps(lead[a:b]), LEAD_KEY), "rest": _cut(rest[a:b], REST_KEY),
-             "holder": holder[a:b].astype("<u4" if len(holders) > 2**16 else "<u2").tobytes(), "holders": holders.tobytes()}
+             "holder": holder[a:b].astype("<u4" if len(holders) > 2**16 else "<u2").tobytes(), "holders": packed_holders}
             for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(head)])) if b > a]
 
 
@@ -146,7 +147,8 @@ def _answers(rows: pa.Table) -> pa.Table:
     for row in rows.select(["lead", "rest", "holder", "holders"]).to_pylist():
         lead.append(np.cumsum(_uncut(row["lead"], LEAD_KEY), dtype=np.uint64))
         rest.append(_uncut(row["rest"], REST_KEY))
-        holders = np.frombuffer(row["holders"], np.int64)
+        steps = np.frombuffer(row["holders"], np.uint8).reshape(8, -1)
+        holders = np.cumsum(np.ascontiguousarray(steps.T).view(np.int64).ravel())
         docs.append(holders[np.frombuffer(row["holder"], "<u4" if len(holders) > 2**16 else "<u2")])
         sizes.append(len(docs[-1]))
     lead, rest, docs = map(np.concatenate, (lead, rest, docs))
