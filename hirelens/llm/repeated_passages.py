@@ -29,7 +29,7 @@ from hirelens.session import new_run_dir
 
 #: Leading bytes that suffixes are first sorted by.
 LEAD = 24
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_200_000
 RANGE_BYTES = 6_000_000
 #: Bytes kept of each sort key; documents of one range are told apart by both keys together.
 LEAD_KEY, REST_KEY = 5, 8
