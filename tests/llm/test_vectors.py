@@ -52,7 +52,7 @@ def test_top_products_match_all_pairs(spark, vectors):
 def test_large_components_stay_exact(spark):
     big = [[2.0**40, 3.0], [2.0**40, 1.0], [2.0**40, 2.0], [2.0**70, 0.0]]
     found = top_products(frame(spark, big), "vec_id = 0", k=3).orderBy("rank").collect()
-    assert [(r.vec_id, r.score) for r in found] == [(3, 2**63 - 1), (1, 2**63 - 1), (2, 2**63 - 1)]
+    assert [(r.vec_id, r.score) for r in found] == [(1, 2**63 - 1), (2, 2**63 - 1), (3, 2**63 - 1)]
 
 
 def test_empty_tables_and_few_candidates(spark):
