@@ -101,3 +101,11 @@ def contains_remote(*cols: Column) -> Column:
     for c in cols:
         cond = cond | F.coalesce(F.lower(c).contains("remote"), F.lit(False))
     return F.when(cond, F.lit(True))
+
+
+def strict_json(text: Column | str) -> Column:
+    """The text if it is exactly one JSON value, else NULL: no trailing text, joined values or single quotes."""
+    c = F.col(text) if isinstance(text, str) else text
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    one = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(one & F.try_parse_json(c).isNotNull(), c)

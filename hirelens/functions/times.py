@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZONE = r"[T ][0-9:.]+(Z|z|[+-][0-9]{2}:?[0-9]{2})$"
+_ZONE = r"[T ][0-9:.]+(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
+_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:.]+)?$"
 
 
 def iso_to_utc(col: Column | str) -> Column:
     """ISO-8601 text to a UTC wall-clock ``timestamp_ntz``; NULL when unreadable.
 
-    A trailing 'Z' or +hh:mm offset is applied; text without a zone is
-    already UTC. The offset is handled explicitly so the result does not
+    A trailing 'Z', +hh or +hh:mm offset is applied; text without a zone is
+    already UTC, and any other ending makes it unreadable. The offset is handled explicitly so the result does not
     depend on the session time zone.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
@@ -22,12 +23,11 @@ def iso_to_utc(col: Column | str) -> Column:
 
 
 def _shift(local: Column, zone: Column) -> Column:
-    ts = local.try_cast("timestamp_ntz")
+    ts = F.when(local.rlike(_LOCAL), local.try_cast("timestamp_ntz"))
     digits = F.regexp_replace(zone, "[^0-9]", "")
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when(F.length(digits) == 4,
-                     sign * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int"))
-                     ).otherwise(F.lit(0))
+    padded = F.rpad(digits, 4, "0")
+    minutes = sign * (F.substring(padded, 1, 2).cast("int") * 60 + F.substring(padded, 3, 2).cast("int"))
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), minutes)
 
 

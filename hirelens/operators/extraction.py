@@ -46,7 +46,13 @@ def request_text(max_chars: int = MAX_DESCRIPTION_CHARS) -> Column:
     """The text one request carries: title, company, location and the description's first ``max_chars``."""
     return F.concat_ws("\n", F.coalesce(F.col("title"), F.lit("")), F.coalesce(F.col("company"), F.lit("")),
                        F.coalesce(F.col("location"), F.lit("")),
-                       F.substring(F.coalesce(F.col("description"), F.lit("")), 1, max_chars))
+                       described(max_chars))
+
+
+def described(max_chars: int | None) -> Column:
+    """The description, whole or up to ``max_chars``; empty where there is none."""
+    text = F.coalesce(F.col("description"), F.lit(""))
+    return text if max_chars is None else F.substring(text, 1, max_chars)
 
 
 def _word_pattern(name: str) -> str:
@@ -113,9 +119,12 @@ def years_from(text: Column) -> Column:
 
 
 class RuleExtractor:
-    """Default offline backend: fixed rules as native expressions; never fails a row."""
+    """Default offline backend: fixed rules as native expressions; never fails a row.
+
+    ``max_chars`` None reads whole descriptions.
+    """
 
-    def __init__(self, aliases: DataFrame | None = None, max_chars: int = MAX_DESCRIPTION_CHARS):
+    def __init__(self, aliases: DataFrame | None = None, max_chars: int | None = MAX_DESCRIPTION_CHARS):
         self.terms = skill_terms(aliases)
         self.max_chars = max_chars
 
@@ -123,8 +132,7 @@ class RuleExtractor:
         text = request_text(self.max_chars)
         return pending.select(
             "posting_key", skills_in(text, self.terms).alias("skills"), seniority_from(F.col("title")).alias("seniority"),
-            remote_type_from(F.col("title"), F.col("location"),
-                             F.substring(F.coalesce(F.col("description"), F.lit("")), 1, self.max_chars)).alias("remote_type"),
+            remote_type_from(F.col("title"), F.col("location"), described(self.max_chars)).alias("remote_type"),
             role_from(F.col("title")).alias("role_category"), years_from(text).alias("min_years_experience"),
             F.lit(None).cast("string").alias("error"))
 
@@ -156,7 +164,7 @@ class CallableExtractor:
                 try:
                     out = fn(batch)
                 except Exception as exc:  # a failed call fails every row of that batch, which stays pending
-                    out = pd.DataFrame({"posting_key": batch["posting_key"], "error": str(exc)[:500]})
+                    out = pd.DataFrame({"posting_key": batch["posting_key"], "error": str(exc)})
                 for col in ["skills", "seniority", "remote_type", "role_category", "min_years_experience", "error"]:
                     if col not in out:
                         out[col] = None

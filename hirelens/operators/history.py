@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens import schemas
@@ -134,3 +134,22 @@ def posting_lifecycle_mart(resolved: DataFrame, lifecycle: DataFrame, reposts: i
         "posting_key", "company", "title", "location", "remote", "salary_min", "salary_max", "url",
         "source", "first_seen", "last_seen", "is_active", "repost_count", "days_span",
         "days_since_first_seen", suspected, reason)
+
+
+def reappearance_gaps(snapshots: DataFrame, hours: int = DEFAULT_ACTIVE_HOURS) -> DataFrame:
+    """One row per two consecutive sightings of a listing, with the polls of its source that missed it in between.
+
+    ``reappeared``: at least one poll missed it and the gap is longer than
+    ``hours``. Polls are numbered per source, so missed ones follow from two
+    numbers instead of a join over time ranges.
+    """
+    polls = snapshots.select("source", "ingested_at").distinct().withColumn(
+        "poll", F.row_number().over(Window.partitionBy("source").orderBy("ingested_at")))
+    seen = Window.partitionBy("posting_key", "listing_id").orderBy("ingested_at")
+    numbered = snapshots.select("posting_key", "listing_id", "source", "ingested_at").join(polls, ["source", "ingested_at"])
+    gaps = numbered.select("posting_key", "listing_id", F.lag("ingested_at").over(seen).alias("seen_until"),
+                           F.col("ingested_at").alias("seen_again"), (F.col("poll") - F.lag("poll").over(seen) - 1).cast("long").alias("missed_polls"))
+    elapsed = F.timestamp_diff("MICROSECOND", F.col("seen_until"), F.col("seen_again")) / F.lit(3.6e9)
+    return gaps.where("seen_until IS NOT NULL").withColumn("gap_hours", elapsed).select(
+        "posting_key", "listing_id", "seen_until", "seen_again", "gap_hours", "missed_polls",
+        ((F.col("missed_polls") > 0) & (F.col("gap_hours") > hours)).alias("reappeared"))

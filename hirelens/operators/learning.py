@@ -9,7 +9,7 @@ Postings whose posting_key MD5 starts with 0-3 are held out.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -108,10 +108,12 @@ def train_label_model(postings: DataFrame, labelled: DataFrame, label: str, allo
     weight = RULE_WEIGHTS[-max(ranked)[1]]
     model = _classifier(label).fit(train)
     model_labels = model.stages[0].labels
-    test = model.transform(data.filter(F.col("holdout")))
+    # The label indexer only serves training: new postings have no label, and a held-out label that training lacks is an error.
+    predictor = PipelineModel(model.stages[1:])
+    test = predictor.transform(data.filter(F.col("holdout")))
     accuracy = test.agg(F.avg((_stacked(test, model_labels, "rule_answer", weight) == F.col(label))
                               .cast("double"))).first()[0]
-    scored = model.transform(feats.withColumn(label, F.lit(allowed[0])))
+    scored = predictor.transform(feats)
     predictions = scored.select("posting_key", _stacked(scored, model_labels, "rule_answer", weight).alias(label))
     return model, accuracy, predictions
 
@@ -141,7 +143,6 @@ def _numeric(col: str) -> Column:
 
 RESIDUAL_WEIGHTS = [0.0, 0.5, 1.0]
 PRIOR_STRENGTH = 3.0
-MIN_VALIDATION_ROWS = 50
 
 
 def _role_prior(train: DataFrame) -> tuple[DataFrame, float]:
@@ -179,9 +180,7 @@ def train_fit_model(enriched: DataFrame, fit_latest: DataFrame, num_features: in
 
     The prediction is a per-role mean shrunk toward the overall mean, plus
     boosted trees on the remaining error scaled by a weight chosen on a
-    validation slice of the training rows. With fewer than
-    ``MIN_VALIDATION_ROWS`` validation rows there is too little evidence to
-    weigh the trees, and the role mean stands alone.
+    validation slice of the training rows.
     """
     feats = enriched.select("posting_key", fit_tokens().alias("tokens"), _numeric("min_years_experience").alias("years"),
                             _numeric("salary_min").alias("smin"), _numeric("salary_max").alias("smax"),
@@ -192,11 +191,9 @@ def train_fit_model(enriched: DataFrame, fit_latest: DataFrame, num_features: in
     train = data.filter(~F.col("holdout"))
     tune_model, tune_prior, tune_overall = _fit_residuals(train.filter(~is_validation()), num_features)
     validation = train.filter(is_validation())
-    weight = 0.0
-    if validation.count() >= MIN_VALIDATION_ROWS:
-        errors = [(_predict(tune_model, tune_prior, tune_overall, validation, w)
-                   .agg(F.avg(F.abs(F.col("p") - F.col("label")))).first()[0], i) for i, w in enumerate(RESIDUAL_WEIGHTS)]
-        weight = RESIDUAL_WEIGHTS[min((e if e is not None else float("inf"), i) for e, i in errors)[1]]
+    errors = [(_predict(tune_model, tune_prior, tune_overall, validation, w)
+               .agg(F.avg(F.abs(F.col("p") - F.col("label")))).first()[0], i) for i, w in enumerate(RESIDUAL_WEIGHTS)]
+    weight = RESIDUAL_WEIGHTS[min((e if e is not None else float("inf"), i) for e, i in errors)[1]]
     model, prior, overall = _fit_residuals(train, num_features)
     mean_train = train.agg(F.avg("label")).first()[0]
     test = _predict(model, prior, overall, data.filter(F.col("holdout")), weight)

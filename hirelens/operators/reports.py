@@ -123,3 +123,12 @@ def enrichment_profile(enrichment_log: DataFrame, column: str) -> DataFrame:
     latest = latest_enrichment(enrichment_log)
     return (latest.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col(column).asc_nulls_last()))
+
+
+def ghost_rate_by_company(lifecycle_mart: DataFrame) -> DataFrame:
+    """Per employer with active postings: how many are suspected ghosts, and how often it reposts."""
+    company = F.substring_index("posting_key", "|", 1).alias("company_norm")
+    ghosts, total = F.count_if("ghost_suspected"), F.count(F.lit(1))
+    return lifecycle_mart.filter(F.col("is_active")).groupBy(company).agg(
+        total.alias("active_postings"), ghosts.alias("ghost_postings"), numeric.pct_half_up(ghosts, total, 1).alias("ghost_pct"),
+        F.count_if(F.col("repost_count") >= 1).alias("reposted_postings"), F.sum("repost_count").cast("long").alias("reposts"))

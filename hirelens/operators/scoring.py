@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.operators.extraction import described
 from hirelens.sources.messages import batch_stamp
 
 MAX_DESCRIPTION_CHARS = 3000
@@ -43,9 +44,9 @@ def _any_contains(text: Column, needles: list[str]) -> Column:
 
 
 class RuleScorer:
-    """Offline scoring rules over enriched fields and the first 3000 description characters."""
+    """Offline scoring rules over enriched fields and the first ``max_chars`` description characters, or all with None."""
 
-    def __init__(self, profile: dict, max_chars: int = MAX_DESCRIPTION_CHARS):
+    def __init__(self, profile: dict, max_chars: int | None = MAX_DESCRIPTION_CHARS):
         self.profile = profile
         self.max_chars = max_chars
 
@@ -81,7 +82,7 @@ class RuleScorer:
         location_pts = (F.when((rtype == "remote") & F.lit(remote_ok), F.lit(15)).when(place_hit, F.lit(15))
                         .when((rtype == "hybrid") & F.lit(hybrid_ok), F.lit(10)).otherwise(F.lit(0)))
 
-        text = F.lower(F.substring(F.coalesce(F.col("description"), F.lit("")), 1, self.max_chars))
+        text = F.lower(described(self.max_chars))
         breakers = _lower_list(p.get("dealbreakers"))
         blocked = _any_contains(text, breakers)
         if any("onsite" in b for b in breakers):

@@ -11,7 +11,7 @@ from hirelens.operators.dimensions import join_dimension
 def explode_skills(latest: DataFrame) -> DataFrame:
     """One row per trimmed, non-empty skill element; repeats in one array stay."""
     exploded = latest.select("posting_key", F.explode("skills").alias("raw_skill"))
-    trimmed = exploded.select("posting_key", F.trim(F.col("raw_skill")).alias("skill"))
+    trimmed = exploded.select("posting_key", F.regexp_replace("raw_skill", r"^\s+|\s+$", "").alias("skill"))
     return trimmed.filter(F.col("skill").isNotNull() & (F.col("skill") != ""))
 
 

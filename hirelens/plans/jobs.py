@@ -132,6 +132,16 @@ def ghost_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # market and salary marts
 
+def ghost_rate_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of suspected ghosts among the active postings of each employer."""
+    return reports.ghost_rate_by_company(PostingModels(spark, data_dir).posting_lifecycle)
+
+
+def posting_reappearance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between consecutive sightings of each listing, telling reposts from listings that never left."""
+    return history.reappearance_gaps(PostingModels(spark, data_dir).stored_snapshots)
+
+
 def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily market volume and composition, written and checked."""
     m = PostingModels(spark, data_dir)
@@ -393,7 +403,7 @@ def extract_posting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline rule backend applied to every resolved posting."""
     m = PostingModels(spark, data_dir)
-    return extraction.RuleExtractor(m.aliases).extract(m.resolved).drop("error")
+    return extraction.RuleExtractor(m.aliases, max_chars=None).extract(m.resolved).drop("error")
 
 
 def enrichment_pass(spark: SparkSession, data_dir: str, backend=None, now: dt.datetime | None = None,
@@ -423,7 +433,7 @@ def score_posting_fit(spark: SparkSession, data_dir: str, profile_id: int = 1, n
 def offline_fit_rules(spark: SparkSession, data_dir: str, profile_id: int = 1, now: dt.datetime | None = None) -> DataFrame:
     """The offline scoring rules applied to every enriched posting."""
     m = PostingModels(spark, data_dir)
-    return scoring.scored_rows(m.enriched, scoring.RuleScorer(_profile(spark, data_dir, profile_id)), now)
+    return scoring.scored_rows(m.enriched, scoring.RuleScorer(_profile(spark, data_dir, profile_id), max_chars=None), now)
 
 
 # learned labels

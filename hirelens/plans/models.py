@@ -36,7 +36,7 @@ def write_snapshots(snapshots: DataFrame, path: str, mode: str = "overwrite") ->
     """
     (snapshots.withColumn(PARTITION_COLUMN, F.to_date("ingested_at"))
      .hint("rebalance", PARTITION_COLUMN)
-     .write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(path))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -43,7 +43,7 @@ def _items(body: Column, source: Column) -> Column:
     """The body's item array (as JSON texts) for its provider; NULL when unreadable."""
     expr = None
     for provider, (ddl, pick) in _ENVELOPES.items():
-        items = pick(F.from_json(body, ddl))
+        items = pick(F.from_json(text.strict_json(body), ddl))
         expr = F.when(source == provider, items) if expr is None else expr.when(source == provider, items)
     return expr
 
@@ -201,7 +201,7 @@ _REMOTE_PAYLOADS = {
 
 def infer_remote(postings: DataFrame) -> DataFrame:
     """Per-source remote flag re-derived from each posting's raw payload: TRUE, NULL, or Ashby's FALSE."""
-    p = {s: F.from_json("raw_payload", ddl) for s, ddl in _REMOTE_PAYLOADS.items()}
+    p = {s: F.from_json(text.strict_json("raw_payload"), ddl) for s, ddl in _REMOTE_PAYLOADS.items()}
     flag = (F.when(F.col("source") == "adzuna", text.contains_remote(p["adzuna"]["title"],
                                                                       p["adzuna"]["location"]["display_name"]))
             .when(F.col("source") == "usajobs",

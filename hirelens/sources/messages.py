@@ -47,7 +47,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> tuple
     to the rejects with their partition and offset. ``keep`` names message
     columns carried along unchanged.
     """
-    kind = F.try_parse_json(F.col("value"))
+    kind = F.try_parse_json(text.strict_json("value"))
     is_object = F.coalesce(F.schema_of_variant(kind).startswith("OBJECT"), F.lit(False))
     marked = messages.withColumn("_ok", is_object)
     decoded = marked.filter(F.col("_ok")).withColumn("m", F.from_json("value", schemas.MESSAGE_VALUE_DDL))

@@ -55,10 +55,11 @@ def new_snapshots(incoming: DataFrame, stored: list[DataFrame]) -> DataFrame:
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # an absent or still-empty folder holds no table yet
-        return None
+    """The table at ``path``, or None if nothing was written there yet; any other fault is raised."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = system.exists(files) and any(not s.getPath().getName().startswith(("_", ".")) for s in system.listStatus(files))
+    return spark.read.parquet(path) if written else None
 
 
 class SnapshotFold:
