@@ -18,9 +18,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_log(spark: SparkSession, log_path: str, columns: list[str] | None = None) -> DataFrame:
-    """A log written by :func:`run_pass`: one ``pass_id=`` folder per pass."""
-    return spark.read.parquet(log_path).select(*(columns or schemas.ENRICHMENT_COLUMNS))
+def read_log(spark: SparkSession, log_path: str, ddl: str = schemas.ENRICHMENT_DDL) -> DataFrame:
+    """All rows that passes of :func:`run_pass` appended at ``log_path``; none before the first pass."""
+    empty = spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(log_path).select(*empty.columns) if _exists(spark, log_path) else empty
 
 
 def run_pass(pending: DataFrame, backend, log_path: str, pass_id: str, work_dir: str, now: dt.datetime,

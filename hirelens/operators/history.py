@@ -21,23 +21,31 @@ def snapshot_id(listing: Column, ingested_at: Column) -> Column:
     return F.md5(F.concat(listing, F.lit("|"), times.stamp_text(ingested_at)))
 
 
-def snapshot_order() -> list[Column]:
+def snapshot_order(described: bool = True) -> list[Column]:
     """Total order among repeats of one listing in one batch (they are normally identical).
 
     Long descriptions are compared through their MD5, computed once per row,
-    rather than character by character inside the sort.
+    rather than character by character inside the sort. They come after all
+    other columns, so rows without them (``described`` False) keep the same
+    repeat in every column they have.
     """
     first = [F.col(c).asc_nulls_last() for c in (
-        "url", "company", "title", "location", "remote", "salary_min", "salary_max", "salary_currency", "posted_at")]
-    return first + [F.md5(F.col("description")).asc_nulls_last(), F.col("description").asc_nulls_last(),
-                    F.col("posting_key").asc_nulls_last()]
+        "url", "company", "title", "location", "remote", "salary_min", "salary_max", "salary_currency", "posted_at",
+        "posting_key")]
+    if not described:
+        return first
+    return first + [F.md5(F.col("description")).asc_nulls_last(), F.col("description").asc_nulls_last()]
 
 
 def build_snapshots(staged: DataFrame) -> DataFrame:
-    """One row per (listing, ingest stamp); repeats in one batch collapse to one whole row."""
+    """One row per (listing, ingest stamp); repeats in one batch collapse to one whole row.
+
+    Staged rows without their description give the same snapshots without it.
+    """
     rows = staged.filter(F.col("ingested_at").isNotNull()).withColumn(
         "snapshot_id", snapshot_id(F.col("listing_id"), F.col("ingested_at")))
-    return latest_per_key(rows, "snapshot_id", snapshot_order()).select(*schemas.SNAPSHOT_COLUMNS)
+    newest = latest_per_key(rows, "snapshot_id", snapshot_order("description" in staged.columns))
+    return newest.select(*[c for c in schemas.SNAPSHOT_COLUMNS if c in newest.columns])
 
 
 def resolution_order() -> list[Column]:
@@ -47,8 +55,8 @@ def resolution_order() -> list[Column]:
 
 def resolve_postings(snapshots: DataFrame) -> DataFrame:
     """One current record per posting_key, copied whole from its newest snapshot."""
-    newest = latest_per_key(snapshots, "posting_key", resolution_order())
-    return newest.withColumnRenamed("ingested_at", "last_snapshot_at").select(*schemas.RESOLVED_COLUMNS)
+    newest = latest_per_key(snapshots, "posting_key", resolution_order()).withColumnRenamed("ingested_at", "last_snapshot_at")
+    return newest.select(*[c for c in schemas.RESOLVED_COLUMNS if c in newest.columns])
 
 
 def latest_run_at(snapshots: DataFrame) -> Column:
@@ -75,14 +83,16 @@ def posting_history(snapshots: DataFrame) -> DataFrame:
             .withColumn("days_span", times.calendar_days(F.col("first_seen"), F.col("last_seen"))))
 
 
-def job_lifecycle(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS) -> DataFrame:
+def job_lifecycle(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS,
+                  latest: Column | None = None) -> DataFrame:
     """Posting history plus activity against the newest ingest run.
 
     ``is_active``: last seen at or after the newest stamp overall minus
     ``hours`` (the bound is active). ``days_since_first_seen`` counts calendar
-    days to ``as_of``, which defaults to the day of the newest run.
+    days to ``as_of``, which defaults to the day of the newest run. ``latest``
+    gives the newest stamp where it is known from a cheaper source.
     """
-    latest = latest_run_at(snapshots)
+    latest = latest_run_at(snapshots) if latest is None else latest
     as_of_day = _as_of_column(as_of, latest)
     hist = posting_history(snapshots)
     return hist.select(
@@ -92,9 +102,10 @@ def job_lifecycle(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_
         F.datediff(as_of_day, F.to_date("first_seen")).alias("days_since_first_seen"))
 
 
-def posting_activity(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS) -> DataFrame:
+def posting_activity(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS,
+                     latest: Column | None = None) -> DataFrame:
     """Per posting: last seen, the newest run stamp, activity flag and age at ``as_of``."""
-    latest = latest_run_at(snapshots)
+    latest = latest_run_at(snapshots) if latest is None else latest
     as_of_day = _as_of_column(as_of, latest)
     per_key = snapshots.groupBy("posting_key").agg(F.min("ingested_at").alias("first_seen"),
                                                    F.max("ingested_at").alias("last_seen"))

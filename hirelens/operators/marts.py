@@ -97,7 +97,7 @@ def enrich_postings(resolved: DataFrame, latest_extraction: DataFrame) -> DataFr
                              F.when(F.col("remote") == F.lit(True), F.lit("remote")), F.lit("unknown"))
     return joined.select(
         "posting_key", "company", "title", "location", "url", "source", "salary_min", "salary_max",
-        "posted_at", "description", remote_type.alias("remote_type"), "seniority", "role_category",
+        "posted_at", *[c for c in resolved.columns if c == "description"], remote_type.alias("remote_type"), "seniority", "role_category",
         "min_years_experience", "skills", F.coalesce(F.col("_extracted"), F.lit(False)).alias("is_enriched"))
 
 

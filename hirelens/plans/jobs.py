@@ -22,7 +22,7 @@ from hirelens.streaming import sources as stream_sources
 
 from hirelens.operators import approx
 from hirelens.operators import enrichment_pass as enrichment_pass_op
-from hirelens.operators import extraction, history, learning, marts, quality, reports, scoring, skills, staging
+from hirelens.operators import extraction, history, learning, marts, monitoring, quality, reports, scoring, skills, staging
 from hirelens.operators.latest import latest_enrichment as _latest_enrichment
 from hirelens.operators.latest import latest_fit as _latest_fit
 from hirelens.plans import export, pipelines
@@ -100,7 +100,7 @@ def job_lifecycle(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def posting_activity(spark: SparkSession, data_dir: str, as_of=None, hours: int = 36) -> DataFrame:
     """Activity against the newest ingest run and age at ``as_of`` per posting."""
     m = PostingModels(spark, data_dir)
-    return history.posting_activity(m.stored_snapshots, as_of, hours)
+    return history.posting_activity(m.sightings, as_of, hours, m.latest_run)
 
 
 def flag_ghosts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -139,7 +139,7 @@ def ghost_rate_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_reappearance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between consecutive sightings of each listing, telling reposts from listings that never left."""
-    return history.reappearance_gaps(PostingModels(spark, data_dir).stored_snapshots)
+    return history.reappearance_gaps(PostingModels(spark, data_dir).sightings)
 
 
 def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +163,12 @@ def latest_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title-based role of each resolved posting."""
-    return marts.classify_role(PostingModels(spark, data_dir).resolved)
+    return marts.classify_role(PostingModels(spark, data_dir).resolved_brief)
 
 
 def salary_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable salary point of each resolved posting."""
-    return marts.salary_midpoint(PostingModels(spark, data_dir).resolved)
+    return marts.salary_midpoint(PostingModels(spark, data_dir).resolved_brief)
 
 
 def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,14 +407,19 @@ def offline_extraction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_pass(spark: SparkSession, data_dir: str, backend=None, now: dt.datetime | None = None,
-                    log_path: str | None = None) -> DataFrame:
-    """One extraction pass over the pending postings; returns the log rows it appended."""
-    m = PostingModels(spark, data_dir)
-    pending = marts.pending_extraction(m.resolved, m.enrichment_log)
+                    log_path: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """One extraction pass over the pending postings; returns the log rows it appended.
+
+    Postings that earlier passes appended to ``log_path`` are no longer
+    pending. A pass restarted with its ``run_dir`` and ``now`` reuses the
+    answers it has stored.
+    """
+    m = PostingModels(spark, data_dir, run_dir=run_dir)
+    log_path = log_path or m.path("enrichment_log")
+    pending = marts.pending_extraction(m.resolved, m.enrichment_log.unionByName(enrichment_pass_op.read_log(spark, log_path)))
     backend = backend or extraction.RuleExtractor(m.aliases)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    appended, counts = enrichment_pass_op.run_pass(pending, backend, log_path or m.path("enrichment_log"),
-                                                   now.strftime("%Y%m%dT%H%M%S"), m.run_dir, now)
+    appended, counts = enrichment_pass_op.run_pass(pending, backend, log_path, now.strftime("%Y%m%dT%H%M%S"), m.run_dir, now)
     return appended
 
 
@@ -472,19 +477,43 @@ def learn_fit_score(spark: SparkSession, data_dir: str, metrics: dict | None = N
     return predictions
 
 
+# trends and monitoring
+
+def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand for each canonical skill among the postings seen that day."""
+    m = PostingModels(spark, data_dir)
+    return monitoring.skill_demand_trend(m.sightings, m.latest_extraction, m.job_skills)
+
+
+def monitor_source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed listings per source and four-hourly run, flagging silent and unusual ones."""
+    return monitoring.source_volume(tables.landed_postings(spark, data_dir))
+
+
+def extraction_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the extraction finds per source, and how well its postings score."""
+    m = PostingModels(spark, data_dir)
+    return monitoring.extraction_quality_by_source(m.enriched, m.job_skills, m.latest_fit)
+
+
+def time_to_close_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of postings still open after each number of days, per normalized title."""
+    return monitoring.time_to_close_curves(PostingModels(spark, data_dir).lifecycle)
+
+
 # approximate marts
 
 def approx_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_market_trends(PostingModels(spark, data_dir).stored_snapshots)
+    return approx.approx_market_trends(PostingModels(spark, data_dir).sightings)
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_salary_quantiles(PostingModels(spark, data_dir).resolved)
+    return approx.approx_salary_quantiles(PostingModels(spark, data_dir).resolved_brief)
 
 
 def approx_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     m = PostingModels(spark, data_dir)
-    return approx.approx_skill_demand(m.job_skills, m.enriched)
+    return approx.approx_skill_demand(m.job_skills, m.enriched_brief)
 
 
 # audits

@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
@@ -120,13 +120,30 @@ class PostingModels:
     def snapshots(self) -> DataFrame:
         return self.stored_snapshots.select(*schemas.SNAPSHOT_COLUMNS)
 
+    @cached_property
+    def sightings(self) -> DataFrame:
+        """The snapshots without descriptions, so that the largest column is never read for models that need none."""
+        if self.snapshots_path or self.store_snapshots:
+            return self.stored_snapshots.drop("description")
+        return history.build_snapshots(self.staged.drop("description")).withColumn(PARTITION_COLUMN, F.to_date("ingested_at"))
+
+    @cached_property
+    def latest_run(self) -> Column:
+        """The newest ingest stamp; without stored snapshots it comes from the staged rows, which needs no shuffle."""
+        return history.latest_run_at(self.stored_snapshots if self.snapshots_path or self.store_snapshots else self.staged)
+
     @cached_property
     def resolved(self) -> DataFrame:
         return self._keep("resolved", history.resolve_postings(self.stored_snapshots))
 
+    @cached_property
+    def resolved_brief(self) -> DataFrame:
+        """Resolved postings without descriptions."""
+        return self.resolved.drop("description") if self.materialize else history.resolve_postings(self.sightings)
+
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return self._keep("lifecycle", history.job_lifecycle(self.stored_snapshots, self.as_of))
+        return self._keep("lifecycle", history.job_lifecycle(self.sightings, self.as_of, latest=self.latest_run))
 
     @cached_property
     def latest_extraction(self) -> DataFrame:
@@ -140,29 +157,36 @@ class PostingModels:
     def enriched(self) -> DataFrame:
         return self._keep("enriched", marts.enrich_postings(self.resolved, self.latest_extraction))
 
+    @cached_property
+    def enriched_brief(self) -> DataFrame:
+        """Enriched postings without descriptions."""
+        if self.materialize:
+            return self.enriched.drop("description")
+        return marts.enrich_postings(self.resolved_brief, self.latest_extraction)
+
     @cached_property
     def job_skills(self) -> DataFrame:
         return self._keep("job_skills", skills.job_skills(self.latest_extraction, self.aliases))
 
     @cached_property
     def posting_lifecycle(self) -> DataFrame:
-        return self._keep("posting_lifecycle", history.posting_lifecycle_mart(self.resolved, self.lifecycle))
+        return self._keep("posting_lifecycle", history.posting_lifecycle_mart(self.resolved_brief, self.lifecycle))
 
     @cached_property
     def market_trends(self) -> DataFrame:
-        return self._keep("market_trends", marts.market_trends(self.stored_snapshots))
+        return self._keep("market_trends", marts.market_trends(self.sightings))
 
     @cached_property
     def salary_benchmarks(self) -> DataFrame:
-        return self._keep("salary_benchmarks", marts.salary_benchmarks(self.resolved))
+        return self._keep("salary_benchmarks", marts.salary_benchmarks(self.resolved_brief))
 
     @cached_property
     def skill_demand(self) -> DataFrame:
-        return self._keep("skill_demand", marts.skill_demand(self.job_skills, self.enriched))
+        return self._keep("skill_demand", marts.skill_demand(self.job_skills, self.enriched_brief))
 
     @cached_property
     def active_matches(self) -> DataFrame:
-        return self._keep("active_matches", marts.active_matches(self.enriched, self.lifecycle, self.latest_fit))
+        return self._keep("active_matches", marts.active_matches(self.enriched_brief, self.lifecycle, self.latest_fit))
 
     def all_models(self) -> dict[str, DataFrame]:
         return {

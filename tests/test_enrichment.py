@@ -164,3 +164,12 @@ def test_learned_fit_beats_the_mean(spark, larger):
     preds = jobs.learn_fit_score(spark, larger, metrics=metrics)
     assert metrics["holdout_mae"] <= 0.9 * metrics["mean_predictor_mae"]
     assert preds.filter((F.col("predicted_fit") < 0) | (F.col("predicted_fit") > 100)).count() == 0
+
+
+def test_a_second_pass_sends_only_what_failed(spark, data_root, tmp_path):
+    folder, log = os.path.join(data_root, "sf0.001"), str(tmp_path / "log")
+    sent = jobs.pending_extraction(spark, folder).count()
+    first = jobs.enrichment_pass(spark, folder, extraction.CallableExtractor(flaky_backend), dt.datetime(2026, 4, 1), log)
+    second = jobs.enrichment_pass(spark, folder, extraction.CallableExtractor(working_backend), dt.datetime(2026, 4, 2), log)
+    assert 0 < first.count() < sent and first.count() + second.count() == sent
+    assert first.join(second, "posting_key").count() == 0
