@@ -110,6 +110,12 @@ def _uncut(packed: bytes, size: int) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def _splitters(sampled: list[np.ndarray], ranges: int) -> np.ndarray:
+    """Keys that cut the sampled ones into that many ranges of about equal size."""
+    keys = np.sort(np.concatenate([np.zeros(1, np.uint64), *sampled]))
+    return np.unique(keys[np.linspace(0, len(keys) - 1, ranges + 1).astype(np.int64)[1:-1]])
+
+
 def _steps(rising: np.ndarray) -> np.ndarray:
     """Differences of the parts that are kept of rising keys; their sums give these parts back."""
     low = np.uint64(64 - 8 * LEAD_KEY)
@@ -229,8 +235,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     total = chunks.agg(F.sum("size")).first()[0] or 0
     ranges = max(total // RANGE_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sample = [Chunk(*_unpack(row.asDict()), length) for row in chunks.where("size > 0").limit(2).collect()]
-    leads = np.sort(np.concatenate([np.zeros(1, np.uint64), *(c.keys[0] for c in sample if len(c.passages))]))
-    splitters = np.unique(leads[np.linspace(0, len(leads) - 1, ranges + 1).astype(np.int64)[1:-1]])
+    splitters = _splitters([c.keys[0] for c in sample if len(c.passages)], ranges)
+    # Chosen suffixes have small hashes, single passages have any: each kind needs splitters of its own.
+    single_splitters = _splitters([c.hashes[c.passages] for c in sample if len(c.passages)], ranges)
 
     def ask(row: dict) -> list[dict]:
         chunk = Chunk(*_unpack(row), length)
@@ -250,7 +257,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def ask_again(row: dict) -> list[dict]:
         _, _, passages, keys, holders = opened(row)
-        return _questions(row["chunk"], keys, holders, splitters) if len(passages) else []
+        return _questions(row["chunk"], keys, holders, single_splitters) if len(passages) else []
 
     def finish(row: dict) -> list[dict]:
         doc_ids, ends, data = _unpack(row)
@@ -260,7 +267,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             np.add.at(depth, chunk.passages[chunk.first[gone]], 1)
             np.add.at(depth, chunk.passages[chunk.last[gone]] + length, -1)
         if len(passages):
-            single = passages[_told(keys, holders, splitters, row["more_answers"] or [])[0]]
+            single = passages[_told(keys, holders, single_splitters, row["more_answers"] or [])[0]]
             np.add.at(depth, single, 1)
             np.add.at(depth, single + length, -1)
         removed = np.cumsum(depth[:-1]) > 0
