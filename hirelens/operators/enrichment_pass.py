@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,7 +21,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_log(spark: SparkSession, log_path: str, ddl: str = schemas.ENRICHMENT_DDL) -> DataFrame:
     """All rows that passes of :func:`run_pass` appended at ``log_path``; none before the first pass."""
     empty = spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(log_path).select(*empty.columns) if _exists(spark, log_path) else empty
+    return spark.read.schema(ddl).parquet(log_path).select(*empty.columns) if exists(spark, log_path) else empty
 
 
 def run_pass(pending: DataFrame, backend, log_path: str, pass_id: str, work_dir: str, now: dt.datetime,
@@ -38,14 +38,14 @@ def run_pass(pending: DataFrame, backend, log_path: str, pass_id: str, work_dir:
     """
     spark = pending.sparkSession
     answers_path = os.path.join(work_dir, f"answers-{pass_id}")
-    if not _exists(spark, os.path.join(answers_path, "_SUCCESS")):
+    if not exists(spark, os.path.join(answers_path, "_SUCCESS")):
         backend.extract(pending).write.mode("overwrite").parquet(answers_path)
     answers = spark.read.parquet(answers_path)
     columns = columns or schemas.ENRICHMENT_COLUMNS
     stamp = F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     ok = answers.filter(F.col("error").isNull()).withColumn(stamp_column, stamp).select(*columns)
     target = os.path.join(log_path, f"pass_id={pass_id}")
-    if not _exists(spark, os.path.join(target, "_SUCCESS")):
+    if not exists(spark, os.path.join(target, "_SUCCESS")):
         ok.write.mode("overwrite").parquet(target)
     counts = answers.agg(F.count_if(F.col("error").isNull()).alias("done"),
                          F.count_if(F.col("error").isNotNull()).alias("failed")).first()

@@ -57,8 +57,10 @@ def described(max_chars: int | None) -> Column:
 
 def _word_pattern(name: str) -> str:
     escaped = re.escape(name).replace("\\ ", "[\\s-]?")
-    flags = "" if len(name) <= 2 else "(?i)"
-    return flags + r"(?<![\p{L}\p{N}_])" + escaped + r"(?![\p{L}\p{N}_+#])"
+    if len(name) > 2:
+        return r"(?i)(?<![\p{L}\p{N}_])" + escaped + r"(?![\p{L}\p{N}_+#])"
+    # Short names are also parts of other terms, such as R&D, and words of their own, as in "Go to market".
+    return r"(?<![\p{L}\p{N}_&]|& )" + escaped + r"(?![\p{L}\p{N}_+#]| ?&|[\s-]to\b)"
 
 
 def skill_terms(aliases: DataFrame | None, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[tuple[str, str]]:
@@ -114,7 +116,8 @@ def role_from(title: Column) -> Column:
 
 
 def years_from(text: Column) -> Column:
-    found = F.regexp_extract(text, r"(?i)(\d{1,2})\s*\+?\s*(?:-\s*\d{1,2}\s*)?years?", 1)
+    """The first number of years that is not an age."""
+    found = F.regexp_extract(text, r"(?i)(\d{1,2})\s*\+?\s*(?:-\s*\d{1,2}\s*)?years?\b(?!\s+(?:of age|old)\b)", 1)
     return F.when(found != "", found.cast("int"))
 
 

@@ -543,5 +543,6 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.refresh_models(spark, data_dir)
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipelines.scheduled_refresh(spark, data_dir)
+def scheduled_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One scheduled run; runs that share ``state_dir`` continue where the last one ended."""
+    return pipelines.scheduled_refresh(spark, data_dir, state_dir=state_dir)

@@ -62,20 +62,26 @@ def refresh_models(spark: SparkSession, data_dir: str, as_of=None, run_dir: str
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, profile_id: int = 1, now: dt.datetime | None = None,
-                      run_dir: str | None = None) -> DataFrame:
+                      state_dir: str | None = None) -> DataFrame:
     """One scheduled run: ingest, publish, land, build, extract, score, rebuild, export.
 
-    Board responses are mapped and published to this run's topic folder;
-    the landing stream drains the posting topic and that folder together
-    (checkpointed); models are built from the landed rows; pending postings
-    go through the extraction backend and then the scoring backend, each a
-    cached pass appending to its log; the dependent models are rebuilt from
-    the extended logs and the five extracts are written. Returns one row per
-    step.
+    Board responses are mapped and published to a topic folder; the landing
+    stream drains the posting topic and that folder together (checkpointed);
+    models are built from the landed rows; pending postings go through the
+    extraction backend and then the scoring backend, each a cached pass
+    appending to its log; the dependent models are rebuilt from the extended
+    logs and the five extracts are written. Returns one row per step.
+
+    ``state_dir`` holds what runs pass on to each other: topic, landed rows,
+    stream checkpoint, both logs and the extracts. The next run with the same
+    folder lands only new messages and sends only postings that no run has
+    sent; a run started again with its ``now`` reuses its stored answers.
+    Without a folder the run starts afresh.
     """
-    run_dir = run_dir or new_run_dir(spark, "scheduled")
+    state_dir = state_dir or new_run_dir(spark, "scheduled")
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     pass_id = now.strftime("%Y%m%dT%H%M%S")
+    run_dir = os.path.join(state_dir, "runs", pass_id)
     steps: list[tuple] = []
 
     postings, rejected = boards.ingest(tables.board_responses(spark, data_dir), tables.board_registry(spark, data_dir))
@@ -84,34 +90,40 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, profile_id: int = 1, n
     ingested = spark.read.parquet(os.path.join(run_dir, "ingested"))
     steps.append(("ingest", "board_postings", ingested.count(), spark.read.parquet(os.path.join(run_dir, "ingest_rejects")).count(), None))
 
-    topic = os.path.join(run_dir, "topic")
+    topic = os.path.join(state_dir, "topic", pass_id)
     published = messages.to_messages(ingested, now).select(
         "key", "value", F.lit("published").alias("topic"), F.lit(0).alias("partition"),
         F.monotonically_increasing_id().alias("offset"), messages.batch_stamp(now).alias("timestamp"))
-    published.write.mode("overwrite").parquet(topic)
+    if not enrichment_pass.exists(spark, os.path.join(topic, "_SUCCESS")):
+        published.write.mode("overwrite").parquet(topic)
     steps.append(("publish", "messages", spark.read.parquet(topic).count(), 0, None))
 
     stream = (stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
-              .unionByName(stream_sources.message_files_stream(spark, topic)))
-    landing.land(stream, os.path.join(run_dir, "landed"), os.path.join(run_dir, "land_rejects"),
-                 os.path.join(run_dir, "_checkpoint_land"))
-    landed_stream = landing.read_landed(spark, os.path.join(run_dir, "landed")).drop("partition", "offset")
+              .unionByName(stream_sources.message_files_stream(spark, os.path.join(state_dir, "topic", "*"))))
+    landing.land(stream, os.path.join(state_dir, "landed"), os.path.join(state_dir, "land_rejects"),
+                 os.path.join(state_dir, "_checkpoint_land"))
+    landed_stream = landing.read_landed(spark, os.path.join(state_dir, "landed")).drop("partition", "offset")
     landed = tables.landed_postings(spark, data_dir).unionByName(landed_stream.select(*tables.landed_postings(spark, data_dir).columns))
     steps.append(("land", "landed_postings", landed_stream.count(), 0, None))
 
-    first = PostingModels(spark, data_dir, run_dir=os.path.join(run_dir, "models_pre"), materialize=True, landed=landed)
+    extraction_log, score_log = os.path.join(state_dir, "enrichment_log"), os.path.join(state_dir, "fit_log")
+    first = PostingModels(
+        spark, data_dir, run_dir=os.path.join(run_dir, "models_pre"), materialize=True, landed=landed,
+        enrichment_log=tables.job_enrichment(spark, data_dir).unionByName(enrichment_pass.read_log(spark, extraction_log)),
+        fit_log=tables.job_fit(spark, data_dir).unionByName(enrichment_pass.read_log(spark, score_log, schemas.FIT_DDL)))
     pending = marts.pending_extraction(first.resolved, first.enrichment_log)
     extracted, counts = enrichment_pass.run_pass(pending, extraction.RuleExtractor(first.aliases),
-                                                 os.path.join(run_dir, "enrichment_log"), pass_id, run_dir, now)
+                                                 extraction_log, pass_id, run_dir, now)
     steps.append(("extract", "job_enrichment", counts["done"], counts["failed"], None))
     enrichment_log = first.enrichment_log.unionByName(extracted.select(*schemas.ENRICHMENT_COLUMNS))
 
     after_extract = PostingModels(spark, data_dir, run_dir=os.path.join(run_dir, "models_mid"), materialize=True,
-                                  snapshots_path=first.path("snapshots"), enrichment_log=enrichment_log, landed=landed)
+                                  snapshots_path=first.path("snapshots"), enrichment_log=enrichment_log,
+                                  fit_log=first.fit_log, landed=landed)
     to_score = after_extract.enriched.join(
         marts.pending_scoring(after_extract.enriched, after_extract.fit_log).select("posting_key"), "posting_key", "left_semi")
     scorer = scoring.RuleScorer(scoring.load_profile(tables.candidate_profiles(spark, data_dir), profile_id))
-    scored, fit_counts = enrichment_pass.run_pass(to_score, scorer, os.path.join(run_dir, "fit_log"),
+    scored, fit_counts = enrichment_pass.run_pass(to_score, scorer, score_log,
                                                   f"{pass_id}-fit", run_dir, now, stamp_column="scored_at",
                                                   columns=schemas.FIT_COLUMNS)
     steps.append(("score", "job_fit", fit_counts["done"], fit_counts["failed"], None))
@@ -123,6 +135,6 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, profile_id: int = 1, n
     models = final.all_models()
     nulls, dups = _audit(models, os.path.join(run_dir, "models"))
     steps += _model_summary(spark, models, nulls, dups, "build")
-    for name, rows in write_extracts(models, os.path.join(run_dir, "extracts"), pass_id):
+    for name, rows in write_extracts(models, os.path.join(state_dir, "extracts"), pass_id):
         steps.append(("export", name, rows, 0, None))
     return spark.createDataFrame(steps, SUMMARY_SCHEMA)

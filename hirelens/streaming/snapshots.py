@@ -81,9 +81,14 @@ class SnapshotFold:
         bad.write.mode("overwrite").parquet(os.path.join(self.rejects_path, f"batch_id={batch_id}"))
         stored = [t for t in (read_table_or_none(self.spark, self.base_path) if self.base_path else None,
                               self._earlier_additions(batch_id)) if t is not None]
-        added = new_snapshots(staged, stored)
-        write_snapshots(added, os.path.join(self.additions_path, f"batch_id={batch_id}"))
-        return _dates(added)
+        folder = os.path.join(self.additions_path, f"batch_id={batch_id}")
+        staged.persist()  # read for its dates, then for its snapshots
+        try:
+            write_snapshots(new_snapshots(staged, stored), folder)
+        finally:
+            staged.unpersist()
+        added = read_table_or_none(self.spark, folder)
+        return [] if added is None else _dates(added)
 
     def table(self) -> DataFrame:
         """Base plus every batch's additions."""

@@ -42,6 +42,13 @@ def test_offline_rules_read_whole_descriptions(spark):
     assert "dealbreaker" not in RuleScorer(profile).extract(row).first().reason
 
 
+def test_rules_do_not_take_other_terms_for_skills_or_ages_for_experience(spark):
+    made_up = [("a", "Director of R&D", "Must be 18 years of age. Go to market."), ("b", "Developer", "R, Go and SQL. 18 years old or more, 3+ years of work.")]
+    rows = spark.createDataFrame([(k, t, None, None, d) for k, t, d in made_up], "posting_key string, title string, company string, location string, description string")
+    found = {r.posting_key: (sorted(r.skills), r.min_years_experience) for r in RuleExtractor().extract(rows).collect()}
+    assert found == {"a": ([], None), "b": (["Go", "R", "SQL"], 3)}
+
+
 def test_skills_lose_all_outer_white_space(spark):
     rows = spark.createDataFrame([("k", ["\tSQL\n", " \t ", None])], "posting_key string, skills array<string>")
     assert [r.skill for r in explode_skills(rows).collect()] == ["SQL"]
