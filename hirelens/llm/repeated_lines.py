@@ -13,11 +13,18 @@ def _hash_runs(hashes: Column, length: int) -> Column:
         .otherwise(F.array().cast("array<bigint>"))
 
 
-def drop_repeated_lines(docs: DataFrame, least: int = 3, gram: int = 2) -> DataFrame:
+def _wordy_runs(length: int, words: int) -> Column:
+    """Every run of ``length`` lines that holds ``words`` words, as its own fingerprint."""
+    runs = F.transform(_hash_runs(F.col("hashes"), length), lambda run, i: F.struct(
+        i.alias("place"), run.alias("run"), run.alias("fingerprint"), F.slice("lines", i + 1, length).alias("covers")))
+    return F.filter(runs, lambda r: F.aggregate(F.slice("words", r["place"] + 1, length), F.lit(0), lambda a, b: a + b) >= words)
+
+
+def drop_repeated_lines(docs: DataFrame, least: int = 3, gram: int = 2, words: int = 50) -> DataFrame:
     """``docs`` (doc_id, text) without the lines of later repeated runs, plus n_lines and n_removed.
 
-    A run is ``least`` or more neighbouring lines, blank lines aside, compared
-    without outer white space. The first occurrence, by doc_id and line, stays
+    A run is ``least`` or more neighbouring lines, or fewer that hold ``words`` or
+    more words together, blank lines aside, compared without outer white space. The first occurrence, by doc_id and line, stays
     whole; every line covered by a later one goes. Blank lines stay. Documents stay
     too, even if no line does: their text is then empty or blank. Null texts
     stay null with no lines; rows with a null doc_id pass unchanged. doc_id should
@@ -27,27 +34,30 @@ def drop_repeated_lines(docs: DataFrame, least: int = 3, gram: int = 2) -> DataF
 
     Of every ``least`` - ``gram`` + 1 neighbouring grams of ``gram`` lines, the one
     with the smallest hash is a fingerprint, so each run of ``least`` lines holds
-    one, the same wherever the run occurs. Only around fingerprints that occur
+    one, the same wherever the run occurs. A shorter run with enough words is its
+    own fingerprint. Only around fingerprints that occur
     twice are matches extended, both ways, run by run. A fingerprint or run that
     occurs everywhere is reduced to its first place before it is joined.
     """
     window = least - gram + 1
     lines = F.split("text", "\n")
     numbered = F.filter(F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.btrim(x, F.lit(" \t\r\f\v")).alias("x"))), lambda s: s["x"] != "")
-    hashed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", F.transform(numbered, lambda s: s["line"]).alias("lines"), F.transform(numbered, lambda s: F.xxhash64(s["x"])).alias("hashes"))
-    runs = hashed.select("doc_id", "lines", _hash_runs(F.col("hashes"), gram).alias("grams"), _hash_runs(F.col("hashes"), least).alias("runs"))
+    read = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.transform(numbered, lambda s: F.struct(
+        s["line"].alias("line"), F.xxhash64(s["x"]).alias("hash"), F.size(F.split(s["x"], r"\s+")).alias("words"))).alias("read"))
+    hashed = read.select("doc_id", F.col("read.line").alias("lines"), F.col("read.hash").alias("hashes"), F.col("read.words").alias("words"))
+    runs = hashed.select("doc_id", "lines", "hashes", "words", _hash_runs(F.col("hashes"), gram).alias("grams"), _hash_runs(F.col("hashes"), least).alias("runs"))
 
     # For each run the smallest gram in it is its fingerprint.
     held = F.transform("runs", lambda run, i: F.struct(
         i.alias("place"), run.alias("run"), F.array_min(F.slice("grams", i + 1, window)).alias("fingerprint"), F.slice("lines", i + 1, least).alias("covers")))
+    held = F.concat(held, *[_wordy_runs(length, words) for length in range(1, least)])
     placed = runs.select("doc_id", F.explode(held).alias("r")).select("doc_id", "r.*")
     shared = placed.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "place")).alias("low"), F.max(F.struct("doc_id", "place")).alias("high")) \
         .where("low <> high").select("fingerprint")
     matches = placed.join(shared, "fingerprint")
     first = matches.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = matches.join(first, "run").where(
-        (F.col("doc_id") > F.col("first.doc_id")) | ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") >= F.col("first.place") + least)))
+        (F.col("doc_id") > F.col("first.doc_id")) | ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("place") >= F.col("first.place") + F.size("covers"))))
     gone = later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("gone"))
 
     out = docs.drop("gone").join(gone, "doc_id", "left")

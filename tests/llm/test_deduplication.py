@@ -77,6 +77,15 @@ def test_repeated_lines_match_a_plain_search(spark):
     assert [(r.doc_id, r.text, r.n_lines, r.n_removed) for r in found.collect()] == expected
 
 
+def test_long_repeats_on_one_or_two_lines_go(spark):
+    long, half, other = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("a", 50), ("b", 30), ("c", 20)))
+    texts = [f"x\n{long}\ny", f"p\n {long}\t\nq", f"{half}\n\n{other}\nr", f"s\n{half}\n{other}", f"{half}\nt\n{other}",
+             f"{long[:-4]}\nu", f"{long[:-4]}\nv", f"{long} z\n{long} z"]
+    found = drop_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "p\nq", texts[2], "s", *texts[4:7], f"{long} z"]
+    assert [r.n_removed for r in found] == [0, 1, 0, 2, 0, 0, 0, 1]
+
+
 def test_repeated_passages_match_a_plain_search(spark, texts):
     pick = random.Random(9)
     encoded = [(t or "").encode() for t in texts + [t[pick.randrange(20):] for t in texts[:60]]]
