@@ -31,6 +31,8 @@ from hirelens.session import new_run_dir
 LEAD = 24
 CHUNK_BYTES = 1_200_000
 RANGE_BYTES = 6_000_000
+#: Splitters come from one chunk in SAMPLE_EVERY, or from about SAMPLE_CHUNKS if that is more, by about SAMPLE_KEYS keys a range.
+SAMPLE_EVERY, SAMPLE_CHUNKS, SAMPLE_KEYS = 16, 16, 100
 #: Bytes kept of each sort key; documents of one range are told apart by both keys together.
 LEAD_KEY, REST_KEY = 5, 8
 
@@ -204,6 +206,7 @@ def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _QUESTION = "chunk long, part int, lead binary, rest binary, holder binary, holders binary"
 _ANSWER = "chunk long, part int, repeated binary, varied binary"
 _CHUNK = "chunk long, doc_ids binary, ends binary, text binary, size long"
+_SAMPLE = "lead binary, single binary"
 
 
 def _rows_of(schema: str, step: Callable[[dict], list[dict]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -217,6 +220,33 @@ def _rows_of(schema: str, step: Callable[[dict], list[dict]]) -> Callable[[Itera
     return run
 
 
+def _sampled_splitters(chunks: DataFrame, length: int, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Splitters for the chosen suffixes and for single passages, from chunks all over the corpus.
+
+    Chosen suffixes have small hashes, single passages have any: each kind needs
+    splitters of its own. A chunk asks about each key once, so it is sampled by its
+    distinct keys, and copies inside it weigh no more than they will in their range.
+    """
+    n, total = chunks.where("size > 0").agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    every = min(SAMPLE_EVERY, max(1, n // SAMPLE_CHUNKS))
+    # Chosen suffixes lie about this many bytes apart.
+    apart = (length - LEAD) // 2 + 1
+    step = max(1, total // (every * apart * SAMPLE_KEYS * ranges))
+
+    def sample(row: dict) -> list[dict]:
+        chunk = Chunk(*_unpack(row), length)
+        if not len(chunk.passages):
+            return []
+        order, new = _distinct(chunk.keys, chunk.docs)
+        start = int(np.random.default_rng(row["chunk"]).integers(step))
+        return [{"lead": chunk.keys[0][order[new]][start::step].tobytes(),
+                 "single": np.unique(chunk.hashes[chunk.passages])[start::step * apart].tobytes()}]
+
+    picked = chunks.where((F.col("size") > 0) & (F.pmod(F.xxhash64("chunk"), F.lit(every)) == 0))
+    rows = picked.mapInArrow(_rows_of(_SAMPLE, sample), _SAMPLE).collect()
+    return tuple(_splitters([np.frombuffer(row[kind], np.uint64) for row in rows], ranges) for kind in ("lead", "single"))
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_text) for every row of ``docs`` (doc_id, text).
 
@@ -234,10 +264,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     chunks = spark.read.parquet(f"{path}/chunks")
     total = chunks.agg(F.sum("size")).first()[0] or 0
     ranges = max(total // RANGE_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sample = [Chunk(*_unpack(row.asDict()), length) for row in chunks.where("size > 0").limit(2).collect()]
-    splitters = _splitters([c.keys[0] for c in sample if len(c.passages)], ranges)
-    # Chosen suffixes have small hashes, single passages have any: each kind needs splitters of its own.
-    single_splitters = _splitters([c.hashes[c.passages] for c in sample if len(c.passages)], ranges)
+    splitters, single_splitters = _sampled_splitters(chunks, length, ranges)
 
     def ask(row: dict) -> list[dict]:
         chunk = Chunk(*_unpack(row), length)

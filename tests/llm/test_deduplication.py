@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from hirelens.llm import repeated_passages
 from hirelens.llm.graph import components
 from hirelens.llm.near_documents import near_duplicates
 from hirelens.llm.repeated_lines import drop_repeated_lines
@@ -104,6 +105,18 @@ def test_repeated_passages_match_a_plain_search(spark, texts):
     assert [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_text)) for r in found] == expected
 
 
+def test_passages_spread_over_ranges_though_the_largest_files_repeat_one_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "new_run_dir", lambda *_: str(tmp_path))
+    pick = random.Random(10)
+    copies = [(i, "the same short text stands in each of these many documents") for i in range(12_000)]
+    varied = [(20_000 + i, "".join(pick.choice("abcdefgh ") for _ in range(4000))) for i in range(10)]
+    docs = [spark.createDataFrame(part, "doc_id long, text string").coalesce(1) for part in (copies[:6000], copies[6000:], varied[:5], varied[5:])]
+    drop_repeated_passages(docs[0].union(docs[1]).union(docs[2]).union(docs[3]))
+    answers = spark.read.parquet(f"{tmp_path}/answers").selectExpr("inline(answers)")
+    held = [r.n for r in answers.selectExpr("part", "length(repeated) AS n").groupBy("part").sum("n").toDF("part", "n").collect()]
+    assert max(held) < 0.3 * sum(held)
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "these ten words stand here so that a passage repeats " * 2
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (9, text.upper())], "doc_id long, text string")
