@@ -1,4 +1,4 @@
-"""Removal of line runs that occurred before, found by winnowing over line hashes."""
+"""Removal of line runs that occurred before, found by hashes of neighbouring lines."""
 
 from __future__ import annotations
 
@@ -32,12 +32,11 @@ def drop_repeated_lines(docs: DataFrame, least: int = 3, gram: int = 2, words: i
     whose lines goes if the run at its place goes. All columns are kept, n_chars is
     brought up to date, and n_lines and n_removed replace columns of those names.
 
-    Of every ``least`` - ``gram`` + 1 neighbouring grams of ``gram`` lines, the one
-    with the smallest hash is a fingerprint, so each run of ``least`` lines holds
-    one, the same wherever the run occurs. A shorter run with enough words is its
-    own fingerprint. Only around fingerprints that occur
-    twice are matches extended, both ways, run by run. A fingerprint or run that
-    occurs everywhere is reduced to its first place before it is joined.
+    Every run of ``least`` lines is listed with its hash and a fingerprint, the
+    smallest hash among its grams of ``gram`` lines; a shorter run with enough words
+    is its own fingerprint. Runs whose fingerprint occurs once are left out. The
+    others are grouped by hash, and each group is reduced to its first place before
+    it is joined. Longer repeats go by the runs they consist of.
     """
     window = least - gram + 1
     lines = F.split("text", "\n")
