@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.bpe import encode_documents
 from hirelens.llm.importance import select_by_importance
+from hirelens.llm.lexical_search import lexical_search
 from hirelens.llm.mixing import mix_sources
 from hirelens.llm.near_documents import near_duplicates
 from hirelens.llm.near_vectors import near_duplicate_vectors
@@ -75,3 +76,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, by kind and place."""
     return personal_data_summary(read_table(spark, data_dir, "documents"))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with the text of every benchmark item."""
+    return lexical_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
