@@ -19,12 +19,14 @@ from hirelens.operators.extraction import described
 from hirelens.sources.messages import batch_stamp
 
 MAX_DESCRIPTION_CHARS = 3000
+#: The profile whose scores the fit log holds.
+DEFAULT_PROFILE = 1
 VERDICTS = ["strong", "possible", "weak"]
 
 SCORE_SCHEMA = "posting_key string, fit_score int, verdict string, reason string, error string"
 
 
-def load_profile(profiles: DataFrame, profile_id: int = 1) -> dict:
+def load_profile(profiles: DataFrame, profile_id: int = DEFAULT_PROFILE) -> dict:
     """The profile with ``profile_id`` as a plain dict (exactly one row by key)."""
     rows = profiles.filter(F.col("profile_id") == profile_id).limit(2).collect()
     if len(rows) != 1:

@@ -9,13 +9,18 @@ from pyspark.sql import types as T
 from hirelens.functions import text, times
 
 
-def with_keys(postings: DataFrame) -> DataFrame:
-    """Add company_norm, title_norm, location_norm, posting_key and listing_id."""
+def with_posting_key(postings: DataFrame) -> DataFrame:
+    """Add company_norm, title_norm, location_norm and posting_key."""
     return (postings
             .withColumn("company_norm", text.company_norm("company"))
             .withColumn("title_norm", text.title_norm("title"))
             .withColumn("location_norm", text.location_norm("location"))
-            .withColumn("posting_key", text.posting_key("company_norm", "title_norm", "location_norm"))
+            .withColumn("posting_key", text.posting_key("company_norm", "title_norm", "location_norm")))
+
+
+def with_keys(postings: DataFrame) -> DataFrame:
+    """Add company_norm, title_norm, location_norm, posting_key and listing_id."""
+    return (with_posting_key(postings)
             .withColumn("listing_id", text.listing_id("source", "source_posting_id")))
 
 

@@ -558,3 +558,44 @@ INFER_REMOTE_SQL = f"""SELECT source, source_posting_id, ingested_at,
                                           THEN CAST(raw_payload->>'isRemote' AS BOOLEAN) END
   END AS remote
 FROM landed_postings"""
+
+# Every '$' of a page is tried, since RE2 finds no overlapping ranges by itself.
+_RANGE = r"(?i)^\$((?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?)(k?)[\s\pZ]*(?:[-–—]|to)[\s\pZ]*\$?((?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?)(k?)"
+
+FILL_TEXT_SALARIES_SQL = _with("snapshots") + f""", starts AS (
+  SELECT listing_id, place, substr(page_text, place, 80) AS piece
+  FROM (SELECT listing_id, page_text, unnest(range(1, length(page_text) + 1)) AS place FROM posting_pages)
+  WHERE substr(page_text, place, 1) = '$'),
+amounts AS (
+  SELECT listing_id, place, CAST(replace(regexp_extract(piece, '{_RANGE}', 1), ',', '') AS DOUBLE) AS a, regexp_extract(piece, '{_RANGE}', 2) AS ak,
+         CAST(replace(regexp_extract(piece, '{_RANGE}', 3), ',', '') AS DOUBLE) AS b, regexp_extract(piece, '{_RANGE}', 4) AS bk
+  FROM starts WHERE regexp_matches(piece, '{_RANGE}')),
+ranges AS (
+  SELECT listing_id, place, CASE WHEN ak <> '' OR (bk <> '' AND a < 1000) THEN a * 1000 ELSE a END AS a, CASE WHEN bk <> '' THEN b * 1000 ELSE b END AS b FROM amounts),
+stated AS (
+  SELECT listing_id, least(a, b) AS low, greatest(a, b) AS high
+  FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY place) AS n FROM ranges WHERE least(a, b) >= 20000 AND greatest(a, b) <= 1000000)
+  WHERE n = 1),
+listed AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY ingested_at DESC, snapshot_id) AS n FROM snapshots) WHERE n = 1)
+SELECT l.listing_id, l.posting_key,
+       CASE WHEN l.salary_min IS NULL AND l.salary_max IS NULL THEN s.low ELSE l.salary_min END AS salary_min,
+       CASE WHEN l.salary_min IS NULL AND l.salary_max IS NULL THEN s.high ELSE l.salary_max END AS salary_max,
+       CASE WHEN l.salary_min IS NOT NULL OR l.salary_max IS NOT NULL THEN 'board' WHEN s.low IS NOT NULL THEN 'text' END AS salary_source
+FROM listed l LEFT JOIN stated s USING (listing_id)"""
+
+DAILY_MATCH_DIGEST_SQL = _with("resolved") + """, logged AS (
+  SELECT profile_id, posting_key, fit_score, scored_at FROM profile_fit
+  UNION ALL SELECT 1, posting_key, fit_score, scored_at FROM job_fit),
+first_days AS (
+  SELECT profile_id, posting_key, CAST(min(scored_at) AS DATE) AS digest_date FROM logged
+  WHERE profile_id IN (SELECT profile_id FROM candidate_profiles) GROUP BY profile_id, posting_key),
+scores AS (
+  SELECT * FROM (SELECT d.*, l.fit_score, row_number() OVER (PARTITION BY d.profile_id, d.posting_key ORDER BY l.scored_at DESC, l.fit_score DESC NULLS LAST) AS n
+                 FROM first_days d JOIN logged l ON l.profile_id = d.profile_id AND l.posting_key = d.posting_key AND CAST(l.scored_at AS DATE) = d.digest_date)
+  WHERE n = 1)
+SELECT s.profile_id, s.digest_date, rank() OVER (PARTITION BY s.profile_id, s.digest_date ORDER BY s.fit_score DESC NULLS LAST) AS fit_rank,
+       s.posting_key, s.fit_score, r.company, r.title, r.url
+FROM scores s JOIN resolved r USING (posting_key)
+WHERE EXISTS (SELECT 1 FROM snapshots p WHERE p.posting_key = s.posting_key AND p.ingested_at >= CAST(s.digest_date AS TIMESTAMP) - INTERVAL 12 HOURS
+              AND p.ingested_at < CAST(s.digest_date AS TIMESTAMP) + INTERVAL 24 HOURS)"""

@@ -12,6 +12,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.session import new_run_dir
@@ -20,9 +21,10 @@ from hirelens.streaming import landing
 from hirelens.streaming import snapshots as stream_snaps
 from hirelens.streaming import sources as stream_sources
 
-from hirelens.operators import approx
+from hirelens.operators import approx, digest
 from hirelens.operators import enrichment_pass as enrichment_pass_op
-from hirelens.operators import extraction, history, learning, marts, monitoring, quality, reports, scoring, skills, staging
+from hirelens.operators import extraction, history, learning, marts, monitoring, quality, relocations, reports, scoring, skills, staging
+from hirelens.operators import text_salaries
 from hirelens.operators.latest import latest_enrichment as _latest_enrichment
 from hirelens.operators.latest import latest_fit as _latest_fit
 from hirelens.plans import export, pipelines
@@ -186,6 +188,16 @@ def role_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.role_salary_summary(PostingModels(spark, data_dir).salary_benchmarks)
 
 
+def fill_text_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary of each listing, from its board or else from the pay range on its page."""
+    return text_salaries.fill_text_salaries(PostingModels(spark, data_dir).sightings, tables.posting_pages(spark, data_dir))
+
+
+def merge_relocated_postings(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Posting keys that advertise one role in several places, by their page texts."""
+    return relocations.merge_relocated_postings(tables.posting_pages(spark, data_dir), threshold)
+
+
 # enrichment overlays and skills
 
 def latest_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +296,13 @@ def top_companies(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return reports.top_companies(PostingModels(spark, data_dir).active_matches, k)
 
 
+def daily_match_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile's new matches of each day, best fit first."""
+    m = PostingModels(spark, data_dir)
+    log = tables.profile_fit(spark, data_dir).unionByName(m.fit_log.withColumn("profile_id", F.lit(scoring.DEFAULT_PROFILE).cast("long")))
+    return digest.daily_match_digest(m.sightings, log, tables.candidate_profiles(spark, data_dir))
+
+
 # board responses and the posting topic
 
 def _boards(spark: SparkSession, data_dir: str):
@@ -427,7 +446,7 @@ def _profile(spark: SparkSession, data_dir: str, profile_id: int) -> dict:
     return scoring.load_profile(tables.candidate_profiles(spark, data_dir), profile_id)
 
 
-def score_posting_fit(spark: SparkSession, data_dir: str, profile_id: int = 1, now: dt.datetime | None = None) -> DataFrame:
+def score_posting_fit(spark: SparkSession, data_dir: str, profile_id: int = scoring.DEFAULT_PROFILE, now: dt.datetime | None = None) -> DataFrame:
     """Fit scores of the pending postings against one candidate profile (offline rules)."""
     m = PostingModels(spark, data_dir)
     pending = marts.pending_scoring(m.enriched, m.fit_log).select("posting_key")
@@ -435,7 +454,7 @@ def score_posting_fit(spark: SparkSession, data_dir: str, profile_id: int = 1, n
     return scoring.scored_rows(rows, scoring.RuleScorer(_profile(spark, data_dir, profile_id)), now)
 
 
-def offline_fit_rules(spark: SparkSession, data_dir: str, profile_id: int = 1, now: dt.datetime | None = None) -> DataFrame:
+def offline_fit_rules(spark: SparkSession, data_dir: str, profile_id: int = scoring.DEFAULT_PROFILE, now: dt.datetime | None = None) -> DataFrame:
     """The offline scoring rules applied to every enriched posting."""
     m = PostingModels(spark, data_dir)
     return scoring.scored_rows(m.enriched, scoring.RuleScorer(_profile(spark, data_dir, profile_id), max_chars=None), now)

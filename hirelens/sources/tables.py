@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return the stored copy, which no longer depends on how it was made."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the declared columns with their declared types; absent columns read as NULL."""
     declared = spark_schema(ddl)
@@ -81,3 +87,15 @@ def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     "profile_id bigint, target_titles array<string>, core_stack array<string>, "
                     "experience_years int, seniority array<string>, salary_floor_usd int, "
                     "locations array<string>, remote_preference string, dealbreakers array<string>")
+
+
+def posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full page text of listings, one row per listing."""
+    return _conform(read_table(spark, data_dir, "posting_pages"),
+                    "listing_id string, company string, title string, location string, page_text string, "
+                    "fetched_at timestamp_ntz")
+
+
+def profile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append-only log of fit scores of the candidate profiles that have no log of their own."""
+    return _conform(read_table(spark, data_dir, "profile_fit"), "profile_id bigint, " + schemas.FIT_DDL)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 PROJECT_TABLES = ["landed_postings", "posting_messages", "board_responses", "board_registry", "skill_aliases",
-                  "candidate_profiles", "job_enrichment", "job_fit"]
+                  "candidate_profiles", "job_enrichment", "job_fit", "posting_pages", "profile_fit"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
