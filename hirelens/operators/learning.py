@@ -9,12 +9,14 @@ Postings whose posting_key MD5 starts with 0-3 are held out.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators.extraction import ROLE_CATEGORIES, SENIORITY_LEVELS, remote_type_from, role_from, seniority_from
@@ -47,9 +49,14 @@ def rule_tokens() -> Column:
                    F.concat(F.lit("rt:"), remote_type_from(F.col("title"), F.col("location"), F.col("description"))))
 
 
+def title_tokens() -> Column:
+    """Words and word pairs of the title."""
+    return F.concat(_words("title", "t:"), _pairs("title", "tp:"))
+
+
 def text_tokens() -> Column:
     """Tokens of title (words and pairs), company, location and description."""
-    return F.concat(_words("title", "t:"), _pairs("title", "tp:"), _words("company", "c:"),
+    return F.concat(title_tokens(), _words("company", "c:"),
                     _words("location", "l:"), _words("description", "d:"))
 
 
@@ -73,59 +80,95 @@ def is_validation() -> Column:
 
 RULE_WEIGHTS = [0.0, 0.25, 0.5, 1.0, 2.0]
 
+# Allowed answers of each learned label, and the offline rule that answers from the title.
+LABELS = {"role_category": (ROLE_CATEGORIES, role_from), "seniority": (SENIORITY_LEVELS, seniority_from)}
 
-def _stacked(scored: DataFrame, labels: list[str], rule_col: str, weight: float) -> Column:
-    """Class with the greatest probability plus ``weight`` on the rule's answer."""
-    probs = vector_to_array(F.col("probability"))
-    rule_index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(rule_col)) - 1
-    boosted = F.transform(probs, lambda p, i: p + F.when(i == rule_index, F.lit(weight)).otherwise(F.lit(0.0)))
-    best = F.array_position(boosted, F.array_max(boosted)) - 1
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), (best + 1).cast("int"))
 
+def write_settings(spark: SparkSession, path: str, settings: dict) -> None:
+    """Store what a saved model needs besides its pipeline, as one line of JSON."""
+    spark.createDataFrame([(json.dumps(settings),)], "settings string").coalesce(1).write.mode("overwrite").text(path)
 
-def train_label_model(postings: DataFrame, labelled: DataFrame, label: str, allowed: list[str], rule: Column):
-    """Fit a text classifier for ``label``; returns (model, holdout accuracy, predictions per posting).
 
-    ``postings`` needs posting_key, title, company, location, description;
-    ``labelled`` needs posting_key and ``label``; ``rule`` is the offline
-    rule's answer from the same fields. The final answer adds a weight to
-    the rule's class; the weight is chosen on a validation slice of the
-    training rows, so small training sets lean on the rule and large ones on
-    the model. Labels outside ``allowed`` are ignored. Every posting gets a
-    prediction from ``allowed``.
+def read_settings(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()[0])
+
+
+def _save_pipeline(pipeline: PipelineModel | None, path: str) -> None:
+    if pipeline is not None:
+        pipeline.write().overwrite().save(path)
+
+
+class LabelModel:
+    """A text classifier stacked with its label's offline rule.
+
+    The answer is the class with the greatest probability after ``weight`` was
+    added to the rule's class. Without a pipeline, as when training had fewer
+    than two classes, the rule answers alone.
     """
-    feats = postings.select("posting_key", text_tokens().alias("tokens"), rule_tokens().alias("rules"),
-                            rule.alias("rule_answer"))
-    labels = labelled.filter(F.col(label).isin(allowed)).select("posting_key", label)
-    data = feats.join(labels, "posting_key").withColumn("holdout", is_holdout())
-    train = data.filter(~F.col("holdout"))
-    tuning = _classifier(label).fit(train.filter(~is_validation()))
-    validation = tuning.transform(train.filter(is_validation()))
-    tuning_labels = tuning.stages[0].labels
-    scores = validation.agg(*[F.avg((_stacked(validation, tuning_labels, "rule_answer", w) == F.col(label))
-                                    .cast("double")).alias(f"w{i}") for i, w in enumerate(RULE_WEIGHTS)]).first()
-    ranked = [(scores[f"w{i}"] if scores[f"w{i}"] is not None else 0.0, -i) for i in range(len(RULE_WEIGHTS))]
-    weight = RULE_WEIGHTS[-max(ranked)[1]]
-    model = _classifier(label).fit(train)
-    model_labels = model.stages[0].labels
+
+    def __init__(self, label: str, classes: list[str], weight: float, pipeline: PipelineModel | None):
+        self.label, self.classes, self.weight, self.pipeline = label, classes, weight, pipeline
+
+    def answers(self, features: DataFrame, weights: list[float] | None = None) -> DataFrame:
+        """``features`` with the answer for each weight (by default the model's own) in an array."""
+        weights = [self.weight] if weights is None else weights
+        if self.pipeline is None:
+            return features.withColumn("answers", F.array(*[F.col("rule_answer")] * len(weights)))
+        classes = F.array(*[F.lit(x) for x in self.classes])
+        rule = F.array_position(classes, F.col("rule_answer")) - 1
+
+        def answer(weight: float) -> Column:
+            raised = F.transform(vector_to_array("probability"), lambda p, i: p + F.when(i == rule, F.lit(weight)).otherwise(F.lit(0.0)))
+            return F.element_at(classes, F.array_position(raised, F.array_max(raised)).cast("int"))
+        return self.pipeline.transform(features).withColumn("answers", F.array(*[answer(w) for w in weights]))
+
+    def predict(self, postings: DataFrame) -> DataFrame:
+        """(posting_key, label) for every posting, from its title, company, location and description."""
+        return self.answers(label_features(postings, self.label)).select("posting_key", F.col("answers")[0].alias(self.label))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        _save_pipeline(self.pipeline, f"{path}/pipeline")
+        write_settings(spark, f"{path}/settings", {"label": self.label, "classes": self.classes, "weight": self.weight, "learned": self.pipeline is not None})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LabelModel:
+        kept = read_settings(spark, f"{path}/settings")
+        return cls(kept["label"], kept["classes"], kept["weight"], PipelineModel.load(f"{path}/pipeline") if kept["learned"] else None)
+
+
+def label_features(postings: DataFrame, label: str) -> DataFrame:
+    rule = LABELS[label][1](F.col("title"))
+    return postings.select("posting_key", text_tokens().alias("tokens"), rule_tokens().alias("rules"), rule.alias("rule_answer"))
+
+
+def _learned(rows: DataFrame, label: str, weight: float = 0.0) -> LabelModel:
+    if rows.select(label).distinct().limit(2).count() < 2:
+        return LabelModel(label, [], weight, None)
+    fitted = _classifier(label).fit(rows)
     # The label indexer only serves training: new postings have no label, and a held-out label that training lacks is an error.
-    predictor = PipelineModel(model.stages[1:])
-    test = predictor.transform(data.filter(F.col("holdout")))
-    accuracy = test.agg(F.avg((_stacked(test, model_labels, "rule_answer", weight) == F.col(label))
-                              .cast("double"))).first()[0]
-    scored = predictor.transform(feats)
-    predictions = scored.select("posting_key", _stacked(scored, model_labels, "rule_answer", weight).alias(label))
-    return model, accuracy, predictions
+    return LabelModel(label, list(fitted.stages[0].labels), weight, PipelineModel(fitted.stages[1:]))
+
 
+def train_label_model(postings: DataFrame, labelled: DataFrame, label: str) -> tuple[LabelModel, float | None]:
+    """Fit a text classifier for ``label``; returns it with its accuracy on the holdout, None without one.
 
-def train_role_classifier(postings: DataFrame, enriched: DataFrame):
-    return train_label_model(postings, enriched.filter(F.col("is_enriched")), "role_category", ROLE_CATEGORIES,
-                             role_from(F.col("title")))
+    ``postings`` needs posting_key, title, company, location, description;
+    ``labelled`` needs posting_key and ``label``. The weight of the rule's answer
+    is chosen on a validation slice of the training rows, so small training sets
+    lean on the rule and large ones on the model. Labels that are not among the
+    allowed ones are ignored.
+    """
+    labels = labelled.filter(F.col(label).isin(LABELS[label][0])).select("posting_key", label)
+    data = label_features(postings, label).join(labels, "posting_key")
 
+    def right(scored: DataFrame, n: int) -> list[float | None]:
+        return list(scored.agg(*[F.avg((F.col("answers")[i] == F.col(label)).cast("double")) for i in range(n)]).first())
 
-def train_seniority_classifier(postings: DataFrame, enriched: DataFrame):
-    return train_label_model(postings, enriched.filter(F.col("is_enriched")), "seniority", SENIORITY_LEVELS,
-                             seniority_from(F.col("title")))
+    train = data.filter(~is_holdout())
+    scores = right(_learned(train.filter(~is_validation()), label).answers(train.filter(is_validation()), RULE_WEIGHTS), len(RULE_WEIGHTS))
+    best = max(range(len(RULE_WEIGHTS)), key=lambda i: (scores[i] or 0.0, -i))
+    model = _learned(train, label, RULE_WEIGHTS[best])
+    return model, right(model.answers(data.filter(is_holdout())), 1)[0]
 
 
 def fit_tokens() -> Column:
@@ -154,50 +197,71 @@ def _role_prior(train: DataFrame) -> tuple[DataFrame, float]:
     return prior, overall
 
 
-def _with_prior(df: DataFrame, prior: DataFrame, overall: float) -> DataFrame:
-    return df.join(prior, "role_key", "left").withColumn("prior", F.coalesce(F.col("prior"), F.lit(overall)))
+class FitModel:
+    """Mean score of each role, shrunk toward the overall mean, plus boosted trees on the remaining error."""
+
+    def __init__(self, prior: DataFrame, overall: float, weight: float, pipeline: PipelineModel | None):
+        self.prior, self.overall, self.weight, self.pipeline = prior, overall, weight, pipeline
+
+    def with_prior(self, features: DataFrame) -> DataFrame:
+        return features.join(self.prior, "role_key", "left").withColumn("prior", F.coalesce("prior", F.lit(self.overall)))
 
+    def scores(self, features: DataFrame, weights: list[float] | None = None) -> DataFrame:
+        """``features`` with the score for each weight of the trees (by default the model's own) in an array."""
+        known = self.with_prior(features)
+        scored = known.withColumn("prediction", F.lit(0.0)) if self.pipeline is None else self.pipeline.transform(known)
+        return scored.withColumn("scores", F.array(*[
+            F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.col("prior") + F.lit(w) * F.col("prediction"))) for w in weights or [self.weight]]))
 
-def _fit_residuals(train: DataFrame, num_features: int):
+    def predict(self, enriched: DataFrame) -> DataFrame:
+        """(posting_key, predicted_fit) for every enriched posting."""
+        return self.scores(fit_features(enriched)).select("posting_key", F.col("scores")[0].alias("predicted_fit"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        _save_pipeline(self.pipeline, f"{path}/pipeline")
+        self.prior.write.mode("overwrite").parquet(f"{path}/prior")
+        write_settings(spark, f"{path}/settings", {"overall": self.overall, "weight": self.weight, "learned": self.pipeline is not None})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FitModel:
+        kept = read_settings(spark, f"{path}/settings")
+        return cls(spark.read.parquet(f"{path}/prior"), kept["overall"], kept["weight"], PipelineModel.load(f"{path}/pipeline") if kept["learned"] else None)
+
+
+def fit_features(enriched: DataFrame) -> DataFrame:
+    return enriched.select("posting_key", fit_tokens().alias("tokens"), _numeric("min_years_experience").alias("years"),
+                           _numeric("salary_min").alias("smin"), _numeric("salary_max").alias("smax"), F.coalesce(F.col("role_category"), F.lit("")).alias("role_key"))
+
+
+def _learned_fit(train: DataFrame, num_features: int, weight: float = 1.0) -> FitModel:
     prior, overall = _role_prior(train)
-    staged = _with_prior(train, prior, overall).withColumn("residual", F.col("label") - F.col("prior"))
+    start = FitModel(prior, overall, weight, None)
+    if train.isEmpty():
+        return start
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         VectorAssembler(inputCols=["tf", "years", "smin", "smax"], outputCol="features"),
         GBTRegressor(labelCol="residual", maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
     ])
-    return pipeline.fit(staged), prior, overall
-
-
-def _predict(model, prior: DataFrame, overall: float, df: DataFrame, weight: float) -> DataFrame:
-    scored = model.transform(_with_prior(df, prior, overall))
-    value = F.col("prior") + F.lit(weight) * F.col("prediction")
-    return scored.withColumn("p", F.greatest(F.lit(0.0), F.least(F.lit(100.0), value)))
+    start.pipeline = pipeline.fit(start.with_prior(train).withColumn("residual", F.col("label") - F.col("prior")))
+    return start
 
 
-def train_fit_model(enriched: DataFrame, fit_latest: DataFrame, num_features: int = 1 << 12):
-    """Regress logged fit scores on enriched fields; returns (model, holdout MAE, mean-predictor MAE, predictions).
+def train_fit_model(enriched: DataFrame, fit_latest: DataFrame, num_features: int = 1 << 12) -> tuple[FitModel, float | None, float | None]:
+    """Regress logged fit scores on enriched fields; returns the model, its mean error on the holdout and that of the training mean.
 
-    The prediction is a per-role mean shrunk toward the overall mean, plus
-    boosted trees on the remaining error scaled by a weight chosen on a
-    validation slice of the training rows.
+    The weight of the boosted trees is chosen on a validation slice of the training rows.
     """
-    feats = enriched.select("posting_key", fit_tokens().alias("tokens"), _numeric("min_years_experience").alias("years"),
-                            _numeric("salary_min").alias("smin"), _numeric("salary_max").alias("smax"),
-                            F.coalesce(F.col("role_category"), F.lit("")).alias("role_key"))
-    labels = fit_latest.filter(F.col("fit_score").between(0, 100)).select(
-        "posting_key", F.col("fit_score").cast("double").alias("label"))
-    data = feats.join(labels, "posting_key").withColumn("holdout", is_holdout())
-    train = data.filter(~F.col("holdout"))
-    tune_model, tune_prior, tune_overall = _fit_residuals(train.filter(~is_validation()), num_features)
-    validation = train.filter(is_validation())
-    errors = [(_predict(tune_model, tune_prior, tune_overall, validation, w)
-               .agg(F.avg(F.abs(F.col("p") - F.col("label")))).first()[0], i) for i, w in enumerate(RESIDUAL_WEIGHTS)]
-    weight = RESIDUAL_WEIGHTS[min((e if e is not None else float("inf"), i) for e, i in errors)[1]]
-    model, prior, overall = _fit_residuals(train, num_features)
-    mean_train = train.agg(F.avg("label")).first()[0]
-    test = _predict(model, prior, overall, data.filter(F.col("holdout")), weight)
-    m = test.agg(F.avg(F.abs(F.col("p") - F.col("label"))).alias("mae"),
-                 F.avg(F.abs(F.lit(mean_train) - F.col("label"))).alias("base")).first()
-    predictions = _predict(model, prior, overall, feats, weight).select("posting_key", F.col("p").alias("predicted_fit"))
-    return model, m["mae"], m["base"], predictions
+    labels = fit_latest.filter(F.col("fit_score").between(0, 100)).select("posting_key", F.col("fit_score").cast("double").alias("label"))
+    data = fit_features(enriched).join(labels, "posting_key")
+    train = data.filter(~is_holdout())
+
+    def errors(scored: DataFrame, n: int) -> list[float | None]:
+        return list(scored.agg(*[F.avg(F.abs(F.col("scores")[i] - F.col("label"))) for i in range(n)]).first())
+
+    tuned = errors(_learned_fit(train.filter(~is_validation()), num_features).scores(train.filter(is_validation()), RESIDUAL_WEIGHTS), len(RESIDUAL_WEIGHTS))
+    best = min(range(len(RESIDUAL_WEIGHTS)), key=lambda i: (float("inf") if tuned[i] is None else tuned[i], i))
+    model = _learned_fit(train, num_features, RESIDUAL_WEIGHTS[best])
+    test = data.filter(is_holdout())
+    base = test.agg(F.avg(F.abs(F.lit(model.overall) - F.col("label")))).first()[0]
+    return model, errors(model.scores(test), 1)[0], base

@@ -23,7 +23,7 @@ from hirelens.streaming import sources as stream_sources
 
 from hirelens.operators import approx, digest
 from hirelens.operators import enrichment_pass as enrichment_pass_op
-from hirelens.operators import extraction, history, learning, marts, monitoring, quality, relocations, reports, scoring, skills, staging
+from hirelens.operators import extraction, ghost_risk, history, learning, marts, monitoring, quality, relocations, reports, scoring, skills, staging
 from hirelens.operators import text_salaries
 from hirelens.operators.latest import latest_enrichment as _latest_enrichment
 from hirelens.operators.latest import latest_fit as _latest_fit
@@ -462,38 +462,46 @@ def offline_fit_rules(spark: SparkSession, data_dir: str, profile_id: int = scor
 
 # learned labels
 
-def _save(model, path: str) -> None:
-    model.write().overwrite().save(path)
+def _keep_model(models: PostingModels, name: str, model, figures: dict, metrics: dict | None) -> None:
+    """Save a fitted model and its holdout figures under the run folder, and hand the figures to ``metrics``."""
+    model.save(models.spark, models.path(name))
+    learning.write_settings(models.spark, models.path(f"{name}_holdout"), figures)
+    if metrics is not None:
+        metrics.update(figures, model_path=models.path(name))
 
 
-def learn_role_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
-    """Predicted role category for every resolved posting; holdout accuracy goes to ``metrics``."""
+def _learn_label(spark: SparkSession, data_dir: str, label: str, metrics: dict | None) -> DataFrame:
     m = PostingModels(spark, data_dir, materialize=True)
-    model, accuracy, predictions = learning.train_role_classifier(m.resolved, m.enriched)
-    _save(model, m.path("role_model"))
-    if metrics is not None:
-        metrics["holdout_accuracy"] = accuracy
-    return predictions
+    model, accuracy = learning.train_label_model(m.resolved, m.enriched.filter("is_enriched"), label)
+    _keep_model(m, f"{label}_model", model, {"holdout_accuracy": accuracy}, metrics)
+    return model.predict(m.resolved)
+
+
+def learn_role_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
+    """Predicted role category for every resolved posting; the model and its holdout accuracy are stored."""
+    return _learn_label(spark, data_dir, "role_category", metrics)
 
 
 def learn_seniority_classifier(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
-    """Predicted seniority for every resolved posting; holdout accuracy goes to ``metrics``."""
-    m = PostingModels(spark, data_dir, materialize=True)
-    model, accuracy, predictions = learning.train_seniority_classifier(m.resolved, m.enriched)
-    _save(model, m.path("seniority_model"))
-    if metrics is not None:
-        metrics["holdout_accuracy"] = accuracy
-    return predictions
+    """Predicted seniority for every resolved posting; the model and its holdout accuracy are stored."""
+    return _learn_label(spark, data_dir, "seniority", metrics)
 
 
 def learn_fit_score(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
-    """Predicted fit score for every enriched posting; holdout error and the mean baseline go to ``metrics``."""
+    """Predicted fit score for every enriched posting; the model, its holdout error and the mean's are stored."""
     m = PostingModels(spark, data_dir, materialize=True)
-    model, mae, base, predictions = learning.train_fit_model(m.enriched, m.latest_fit)
-    _save(model, m.path("fit_model"))
-    if metrics is not None:
-        metrics.update(holdout_mae=mae, mean_predictor_mae=base)
-    return predictions
+    model, mae, base = learning.train_fit_model(m.enriched, m.latest_fit)
+    _keep_model(m, "fit_model", model, {"holdout_mae": mae, "mean_predictor_mae": base}, metrics)
+    return model.predict(m.enriched)
+
+
+def learn_ghost_risk(spark: SparkSession, data_dir: str, metrics: dict | None = None) -> DataFrame:
+    """Risk of every posting to turn out a ghost, from its first snapshot; the model and its holdout result are stored."""
+    m = PostingModels(spark, data_dir, store_snapshots=True)
+    first = ghost_risk.first_sightings(m.snapshots)
+    model, figures = ghost_risk.train_ghost_risk(first, m.posting_lifecycle)
+    _keep_model(m, "ghost_risk_model", model, figures, metrics)
+    return model.predict(first)
 
 
 # trends and monitoring
