@@ -3,9 +3,9 @@
 Two backends share one contract: given pending postings they return the
 five extracted fields and an ``error`` column (NULL on success).
 
-* :class:`RuleExtractor` (the default) uses native column expressions: a
-  skill dictionary matched as whole words, and ordered patterns for the
-  enumerated fields. It runs inside whole-stage codegen on the executors.
+* :class:`RuleExtractor` (the default) uses native column expressions: words
+  and short phrases looked up among all known skill spellings, and ordered
+  patterns for the enumerated fields.
 * :class:`CallableExtractor` sends each request to a user function (for
   example a model client) through ``mapInPandas``: one call per Arrow
   batch, one client per partition, nothing collected to the driver.
@@ -13,15 +13,12 @@ five extracted fields and an ``error`` column (NULL on success).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators.dimensions import DEFAULT_MAX_BROADCAST_ROWS
-
 MAX_DESCRIPTION_CHARS = 8000
 
 # Canonical skill names the rule backend looks for.
@@ -55,29 +52,35 @@ def described(max_chars: int | None) -> Column:
     return text if max_chars is None else F.substring(text, 1, max_chars)
 
 
-def _word_pattern(name: str) -> str:
-    escaped = re.escape(name).replace("\\ ", "[\\s-]?")
-    if len(name) > 2:
-        return r"(?i)(?<![\p{L}\p{N}_])" + escaped + r"(?![\p{L}\p{N}_+#])"
-    # Short names are also parts of other terms, such as R&D, and words of their own, as in "Go to market".
-    return r"(?<![\p{L}\p{N}_&]|& )" + escaped + r"(?![\p{L}\p{N}_+#]| ?&|[\s-]to\b)"
+# "R&D" and "Go to market" hold no skill, though R and Go are skills.
+_NO_SKILL = r"(?<![\p{L}\p{N}_])\p{L}{1,2} ?& ?\p{L}{1,2}(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])Go[\s-]to\b"
 
 
-def skill_terms(aliases: DataFrame | None, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[tuple[str, str]]:
-    """(spelling, canonical) pairs: the dictionary plus every alias, checked against a size bound."""
-    terms = [(s, s) for s in SKILL_DICTIONARY]
-    if aliases is not None:
-        rows = aliases.filter(F.col("alias").isNotNull() & F.col("canonical").isNotNull()).limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"alias table exceeds {max_rows} rows")
-        terms += sorted((r["alias"], r["canonical"]) for r in rows)
-    return terms
+def phrase_keys(text: Column | str, lengths: list[int]) -> Column:
+    """Lookup keys of the runs of as many words as ``lengths`` name, each key once.
+
+    Words are runs of letters, digits, '_', '+' and '#'. A key joins its words, so
+    'Power BI', 'Power-BI' and 'PowerBI' have one. Case counts only for keys of one
+    or two characters, such as R and Go.
+    """
+    found = F.regexp_extract_all(F.regexp_replace(text, _NO_SKILL, " | "), F.lit(r"[\p{L}\p{N}_+#]+"), F.lit(0))
 
+    def runs(words: Column, n: int) -> Column:
+        joined = F.transform(F.sequence(F.lit(1), F.size(words) - (n - 1)), lambda i: F.array_join(F.slice(words, i, n), ""))
+        return F.when(F.size(words) >= n, joined).otherwise(F.array().cast("array<string>"))
 
-def skills_in(text: Column, terms: list[tuple[str, str]]) -> Column:
-    """Canonical skills whose spelling occurs in ``text`` as a whole word, in dictionary order, distinct."""
-    hits = [F.when(text.rlike(_word_pattern(spelling)), F.lit(canonical)) for spelling, canonical in terms]
-    return F.array_distinct(F.array_compact(F.array(*hits)))
+    keys = F.transform(F.array(found), lambda words: F.concat(*[runs(words, n) for n in lengths]))[0]  # inside a lambda the words are found once
+    return F.array_distinct(F.transform(keys, lambda k: F.when(F.length(k) > 2, F.lower(k)).otherwise(k)))
+
+
+def skill_lookup(spark: SparkSession, aliases: DataFrame | None = None) -> DataFrame:
+    """(words, key, skill): every spelling of the dictionary and of ``aliases``, with its lookup key and number of words."""
+    spellings = spark.createDataFrame([(s, s) for s in SKILL_DICTIONARY], "alias string, canonical string")
+    if aliases is not None:
+        spellings = spellings.union(aliases.select("alias", "canonical"))
+    words = F.regexp_extract_all("alias", F.lit(r"[\p{L}\p{N}_+#]+"), F.lit(0))
+    keyed = spellings.select(F.size(words).alias("words"), F.array_join(words, "").alias("key"), F.col("canonical").alias("skill")).where("words > 0 AND skill IS NOT NULL")
+    return keyed.withColumn("key", F.when(F.length("key") > 2, F.lower("key")).otherwise(F.col("key"))).distinct()
 
 
 def seniority_from(title: Column) -> Column:
@@ -128,16 +131,21 @@ class RuleExtractor:
     """
 
     def __init__(self, aliases: DataFrame | None = None, max_chars: int | None = MAX_DESCRIPTION_CHARS):
-        self.terms = skill_terms(aliases)
+        self.aliases = aliases
         self.max_chars = max_chars
 
     def extract(self, pending: DataFrame) -> DataFrame:
+        """One row per posting key; its skills come from joining its words and short phrases to all known spellings."""
         text = request_text(self.max_chars)
-        return pending.select(
-            "posting_key", skills_in(text, self.terms).alias("skills"), seniority_from(F.col("title")).alias("seniority"),
-            remote_type_from(F.col("title"), F.col("location"), described(self.max_chars)).alias("remote_type"),
-            role_from(F.col("title")).alias("role_category"), years_from(text).alias("min_years_experience"),
-            F.lit(None).cast("string").alias("error"))
+        lookup = skill_lookup(pending.sparkSession, self.aliases)
+        lengths = sorted(r.words for r in lookup.select("words").distinct().collect())
+        read = pending.select(
+            "posting_key", seniority_from(F.col("title")).alias("seniority"), remote_type_from(F.col("title"), F.col("location"), described(self.max_chars)).alias("remote_type"),
+            role_from(F.col("title")).alias("role_category"), years_from(text).alias("min_years_experience"), phrase_keys(text, lengths).alias("keys"))
+        spread = read.select(*read.columns[:-1], F.explode_outer("keys").alias("key"))  # on its own, so that the texts are read once and not for every key
+        found = spread.join(lookup.drop("words"), "key", "left").groupBy("posting_key", "seniority", "remote_type", "role_category", "min_years_experience").agg(
+            F.array_sort(F.collect_set("skill")).alias("skills"))
+        return found.select("posting_key", "skills", "seniority", "remote_type", "role_category", "min_years_experience", F.lit(None).cast("string").alias("error"))
 
 
 class CallableExtractor:

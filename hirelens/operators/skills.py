@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.dimensions import join_dimension
-
 
 def explode_skills(latest: DataFrame) -> DataFrame:
     """One row per trimmed, non-empty skill element; repeats in one array stay."""
@@ -25,12 +23,10 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
 def canonicalize_skills(skills: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace a skill by the canonical name of an alias equal to it ignoring case.
 
-    Unmatched skills keep their spelling, so case still separates them. The
-    lookup is a small dimension: broadcast after a size check, else salted.
+    Unmatched skills keep their spelling, so case still separates them.
     """
     lookup = alias_lookup(aliases)
-    joined = join_dimension(skills, lookup, [(F.lower(skills["skill"]), "alias_key")], "left",
-                            spread=[skills["posting_key"], skills["skill"]])
+    joined = skills.join(lookup, F.lower(skills["skill"]) == lookup["alias_key"], "left")
     return joined.select("posting_key", F.coalesce(F.col("canonical"), F.col("skill")).alias("skill"))
 
 

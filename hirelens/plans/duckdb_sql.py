@@ -326,7 +326,7 @@ FROM active_matches GROUP BY company ORDER BY open_roles DESC, company NULLS LAS
 
 
 def _json_text(field: str) -> str:
-    return f"(value->>'{field}')"
+    return f"(CASE WHEN json_type(value, '$.{field}') = 'VARCHAR' THEN value->>'{field}' END)"
 
 
 def _json_typed(field: str, kinds: tuple[str, ...], cast: str) -> str:

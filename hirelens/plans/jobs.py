@@ -393,7 +393,8 @@ def load_snapshots_incremental(spark: SparkSession, data_dir: str, lateness: dt.
     """Stored snapshots after one incremental load of the staged posting messages."""
     m = PostingModels(spark, data_dir, store_snapshots=True)
     m.stored_snapshots
-    staged, _ = stream_snaps.staged_stream_rows(tables.posting_messages(spark, data_dir))
+    staged, _ = stream_snaps.staged_stream_rows(messages.read_messages(tables.posting_messages(spark, data_dir)))
+    staged = tables.store(staged, m.path("staged_messages"))  # read for the dates, then for the snapshots
     stream_snaps.load_snapshots_incremental(spark, m.path("snapshots"), staged, lateness)
     stored = spark.read.parquet(m.path("snapshots"))
     quality.expect_unique(stored, "snapshots", "snapshot_id")

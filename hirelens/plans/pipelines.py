@@ -50,7 +50,7 @@ def refresh_models(spark: SparkSession, data_dir: str, as_of=None, run_dir: str
     run_dir = run_dir or new_run_dir(spark, "refresh")
     initial = PostingModels(spark, data_dir, as_of=as_of, run_dir=run_dir, store_snapshots=True)
     initial.stored_snapshots
-    staged, _ = stream_snaps.staged_stream_rows(tables.posting_messages(spark, data_dir))
+    staged, _ = stream_snaps.staged_stream_rows(messages.read_messages(tables.posting_messages(spark, data_dir)))
     mark = stream_snaps.load_snapshots_incremental(spark, initial.path("snapshots"), staged)
     m = PostingModels(spark, data_dir, as_of=as_of, run_dir=run_dir, materialize=True,
                       snapshots_path=initial.path("snapshots"))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.functions import text, times
-from hirelens.operators.dimensions import join_dimension
 
 ATS_PROVIDERS = ["greenhouse", "lever", "ashby"]
 PROVIDERS = ["adzuna", "usajobs"] + ATS_PROVIDERS
@@ -58,17 +57,14 @@ def attach_boards(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """ATS responses whose (provider, slug) is registered, with the registry company name."""
     routes = registry_routes(registry).withColumnRenamed("slug", "route_slug")
     ats = responses.filter(F.col("source").isin(ATS_PROVIDERS))
-    joined = join_dimension(ats, routes, [(ats["source"], "ats"), (ats["slug"], "route_slug")], "inner",
-                            spread=[ats["source"], ats["slug"], ats["fetched_at"], ats["body"]])
+    joined = ats.join(routes, (ats["source"] == routes["ats"]) & (ats["slug"] == routes["route_slug"]))
     return joined.select("source", "slug", "company", "body", "fetched_at")
 
 
 def _routed(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """All responses with a registry company for ATS boards (NULL for the two search APIs)."""
     routes = registry_routes(registry).withColumnRenamed("slug", "route_slug")
-    joined = join_dimension(responses, routes, [(responses["source"], "ats"), (responses["slug"], "route_slug")],
-                            "left", spread=[responses["source"], responses["slug"], responses["fetched_at"],
-                                            responses["body"]])
+    joined = responses.join(routes, (responses["source"] == routes["ats"]) & (responses["slug"] == routes["route_slug"]), "left")
     return joined.select("source", "slug", F.col("company").alias("board_company"), "body", "fetched_at")
 
 

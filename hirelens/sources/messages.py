@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens import schemas
 from hirelens.functions import text, times
@@ -37,28 +38,42 @@ def to_messages(postings: DataFrame, now: dt.datetime | None = None) -> DataFram
     return postings.select(text.listing_id("source", "source_posting_id").alias("key"), value.alias("value"))
 
 
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(landed rows, rejects) from posting messages.
+def _field(value: Column, name: str, kind: str) -> Column:
+    """A canonical field of the parsed message if it has the declared JSON type, else NULL."""
+    field = F.try_variant_get(value, f"$[0].{name}", "variant")
+    found = F.schema_of_variant(field)
+    fits = {"string": found == "STRING", "boolean": found == "BOOLEAN", "double": found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")}[kind]
+    return F.when(fits, F.try_variant_get(field, "$", kind))
 
-    A value that is a JSON object lands: canonical fields are read by name
-    with the declared schema (a missing or mistyped field is NULL),
-    ingested_at is converted to UTC, posted_at stays text and raw_payload
-    keeps the nested payload as JSON text. NULL, cut or non-JSON values go
-    to the rejects with their partition and offset. ``keep`` names message
-    columns carried along unchanged.
+
+def read_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its canonical fields, or with the ``reason`` why it has none.
+
+    A value that is one JSON object is readable; NULL, cut or non-JSON values are
+    not, nor is an object with other text around it. Fields are read by name, and a
+    missing or mistyped one is NULL. ingested_at is converted to UTC, posted_at
+    stays text and raw_payload keeps the nested payload as JSON text.
+
+    Values are parsed once, as the first element of a list whose second one proves
+    that nothing else came between.
     """
-    kind = F.try_parse_json(text.strict_json("value"))
-    is_object = F.coalesce(F.schema_of_variant(kind).startswith("OBJECT"), F.lit(False))
-    marked = messages.withColumn("_ok", is_object)
-    decoded = marked.filter(F.col("_ok")).withColumn("m", F.from_json("value", schemas.MESSAGE_VALUE_DDL))
-    landed = decoded.select(
-        "partition", "offset", "m.source", "m.source_posting_id", "m.company", "m.title", "m.location", "m.url",
-        "m.description", "m.remote", "m.salary_min", "m.salary_max", "m.salary_currency", "m.posted_at",
-        times.iso_to_utc(F.col("m.ingested_at")).alias("ingested_at"), "m.raw_payload", *(keep or []))
-    bad = marked.filter(~F.col("_ok")).select(
-        "partition", "offset", "key", "timestamp",
-        F.when(F.col("value").isNull(), F.lit("null value")).otherwise(F.lit("not a JSON object")).alias("reason"))
-    return landed, bad
+    parsed = messages.withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"end"]'))))
+    whole = F.coalesce(F.try_variant_get("parsed", "$[1]", "string") == "end", F.lit(False)) & F.col("value").rlike(r"^\s*\{")
+    fields = [_field(F.col("parsed"), f.name, f.dataType.simpleString()).alias(f.name) for f in T.StructType.fromDDL(schemas.MESSAGE_VALUE_DDL) if f.name != "raw_payload"]
+    payload = F.from_json("value", "raw_payload string")["raw_payload"]
+    return parsed.select(
+        *messages.columns, F.when(F.col("value").isNull(), F.lit("null value")).when(~whole, F.lit("not a JSON object")).alias("reason"),
+        *fields, payload.alias("raw_payload")).withColumn("ingested_at", times.iso_to_utc("ingested_at"))
+
+
+def landed_rows(read: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The readable messages of :func:`read_messages`; ``keep`` names message columns carried along."""
+    return read.filter(F.col("reason").isNull()).select("partition", "offset", *schemas.CANONICAL_COLUMNS, *(keep or []))
+
+
+def rejected_messages(read: DataFrame) -> DataFrame:
+    """Where the unreadable messages of :func:`read_messages` lie in the topic, and why they are unreadable."""
+    return read.filter(F.col("reason").isNotNull()).select("partition", "offset", "key", "timestamp", "reason")
 
 
 def publish_to_kafka(message_frame: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.sources.messages import decode_messages
+from hirelens.sources.messages import landed_rows, read_messages, rejected_messages
 
 LANDED_STREAM_COLUMNS = ["partition", "offset", "source", "source_posting_id", "company", "title", "location", "url",
                          "description", "remote", "salary_min", "salary_max", "salary_currency", "posted_at",
@@ -23,9 +23,12 @@ def land(messages: DataFrame, landing_path: str, rejects_path: str, checkpoint:
     """Run the landing stream until the topic is drained (``availableNow``), then stop."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        landed, bad = decode_messages(batch)
-        landed.write.mode("overwrite").parquet(os.path.join(landing_path, f"batch_id={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
+        read = read_messages(batch).persist()  # written twice, read once
+        try:
+            landed_rows(read).write.mode("overwrite").parquet(os.path.join(landing_path, f"batch_id={batch_id}"))
+            rejected_messages(read).write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
+        finally:
+            read.unpersist()
 
     query = (messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

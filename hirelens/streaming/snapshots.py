@@ -17,21 +17,18 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import history, marts, staging
-from hirelens.operators.dimensions import join_dimension
 from hirelens.plans.models import PARTITION_COLUMN, write_snapshots
-from hirelens.sources.messages import decode_messages
+from hirelens.sources.messages import landed_rows, read_messages, rejected_messages
 
 EMPTY_TABLE_MARK = dt.datetime(1900, 1, 1)
 
 
-def staged_stream_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged rows with a readable ingest stamp, quarantined messages)."""
-    landed, bad = decode_messages(messages)
-    unstamped = landed.filter(F.col("ingested_at").isNull()).select(
-        "partition", "offset", F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("timestamp_ntz").alias("timestamp"), F.lit("no ingest stamp").alias("reason"))
-    staged = staging.stage_postings(landed.filter(F.col("ingested_at").isNotNull()).drop("partition", "offset"))
-    return staged, bad.unionByName(unstamped)
+def staged_stream_rows(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staged rows with a readable ingest stamp, quarantined messages) of the messages that ``read_messages`` read."""
+    landed = landed_rows(read, keep=["key", "timestamp"])
+    unstamped = landed.filter(F.col("ingested_at").isNull()).select("partition", "offset", "key", "timestamp", F.lit("no ingest stamp").alias("reason"))
+    staged = staging.stage_postings(landed.filter(F.col("ingested_at").isNotNull()))
+    return staged, rejected_messages(read).unionByName(unstamped)
 
 
 def _dates(df: DataFrame) -> list:
@@ -77,16 +74,16 @@ class SnapshotFold:
 
     def fold_batch(self, batch: DataFrame, batch_id: int) -> list:
         """Merge one micro-batch; returns the ingest dates it added snapshots to."""
-        staged, bad = staged_stream_rows(batch)
-        bad.write.mode("overwrite").parquet(os.path.join(self.rejects_path, f"batch_id={batch_id}"))
+        read = read_messages(batch).persist()  # for the rejects, the dates and the snapshots
+        staged, bad = staged_stream_rows(read)
         stored = [t for t in (read_table_or_none(self.spark, self.base_path) if self.base_path else None,
                               self._earlier_additions(batch_id)) if t is not None]
         folder = os.path.join(self.additions_path, f"batch_id={batch_id}")
-        staged.persist()  # read for its dates, then for its snapshots
         try:
+            bad.write.mode("overwrite").parquet(os.path.join(self.rejects_path, f"batch_id={batch_id}"))
             write_snapshots(new_snapshots(staged, stored), folder)
         finally:
-            staged.unpersist()
+            read.unpersist()
         added = read_table_or_none(self.spark, folder)
         return [] if added is None else _dates(added)
 
@@ -197,8 +194,7 @@ def catch_up_loads(base: DataFrame, staged: DataFrame, window: str = "4 hours")
                                              F.lit(EMPTY_TABLE_MARK.isoformat(sep=" ")).cast("timestamp_ntz"))))
     marks = marks.select("load_start", "mark_before", "rows", "load_max")
     window_marks = marks.select(F.col("load_start").alias("mark_start"), "mark_before")
-    judged = join_dimension(rows, window_marks, [(rows["load_start"], "mark_start")], "inner",
-                            spread=[rows["listing_id"], rows["ingested_at"]]).drop("mark_start")
+    judged = rows.join(window_marks, F.col("load_start") == F.col("mark_start")).drop("mark_start")
     taken = judged.filter(F.col("ingested_at") > F.col("mark_before"))
     added = history.build_snapshots(taken.drop("load_start", "mark_before", "message_time"))
     base_tail = base.filter(F.col("ingested_at") >= F.coalesce(base_mark, F.current_timestamp().cast("timestamp_ntz")))
@@ -214,6 +210,5 @@ def catch_up_loads(base: DataFrame, staged: DataFrame, window: str = "4 hours")
 
 def staged_with_message_time(messages: DataFrame) -> DataFrame:
     """Staged rows of decodable messages, keeping the message timestamp as ``message_time``."""
-    landed, _ = decode_messages(messages, keep=["timestamp"])
-    landed = landed.withColumnRenamed("timestamp", "message_time").drop("partition", "offset")
-    return staging.stage_postings(landed, keep=["message_time"])
+    landed = landed_rows(read_messages(messages), keep=["timestamp"])
+    return staging.stage_postings(landed.withColumnRenamed("timestamp", "message_time"), keep=["message_time"])

@@ -101,7 +101,8 @@ def test_messages_round_trip(spark):
     assert value["ingested_at"] == "2026-03-01T12:00:00.000000+00:00" and value["raw_payload"] == {"id": "1", "n": [1, 2.5, None]}
     framed = msgs.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
                          F.lit(0).cast("long").alias("offset"), F.lit(None).cast("timestamp_ntz").alias("timestamp"))
-    back, bad = messages.decode_messages(framed)
+    read = messages.read_messages(framed)
+    back, bad = messages.landed_rows(read), messages.rejected_messages(read)
     r = back.first()
     assert bad.count() == 0
     assert (r.company, r.title, r.location, r.description, r.remote, r.salary_min) == (

@@ -62,6 +62,36 @@ def test_failed_postings_stay_pending_and_the_next_pass_takes_them(spark, folder
         enrichment_pass.read_log(spark, log))).count() == 0
 
 
+class StoppingBackend:
+    """Answers like the rules but stops at its n-th call, and remembers whom it was asked about."""
+
+    def __init__(self, calls: int):
+        self.calls, self.asked = calls, []
+
+    def extract(self, pending):
+        if not self.calls:
+            raise RuntimeError("stopped")
+        self.calls -= 1
+        self.asked += [r.posting_key for r in pending.select("posting_key").collect()]
+        return extraction.RuleExtractor().extract(pending)
+
+
+def test_a_stopped_pass_sends_only_open_slices_when_it_goes_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrichment_pass, "SLICE_POSTINGS", 20)
+    schema = "posting_key string, title string, company string, location string, description string"
+    pending = spark.createDataFrame([(f"k{i}", "Data Engineer", "Acme", None, "SQL") for i in range(90)], schema)
+    args = (str(tmp_path / "log"), "p", str(tmp_path / "work"), dt.datetime(2026, 4, 1))
+    first, second = StoppingBackend(2), StoppingBackend(99)
+    with pytest.raises(RuntimeError):
+        enrichment_pass.run_pass(pending, first, *args)
+    later = pending.union(spark.createDataFrame([("new", "x", None, None, None)], schema))
+    appended, counts = enrichment_pass.run_pass(later, second, *args)
+    assert 0 < len(first.asked) < 90 and sorted(first.asked + second.asked) == sorted(r.posting_key for r in pending.collect())
+    assert counts == {"done": 90, "failed": 0} and appended.count() == 90
+    _, nothing = enrichment_pass.run_pass(pending.limit(0), second, args[0], "q", *args[2:])
+    assert nothing == {"done": 0, "failed": 0}
+
+
 def test_rule_extraction_caps_the_request_text(spark):
     df = spark.createDataFrame([("k", "Senior Analytics Engineer", "Acme", "Remote", "x" * 8000 + " Snowflake")],
                                "posting_key string, title string, company string, location string, description string")

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hirelens.functions import numeric, text, times
-from hirelens.operators import history, marts, reports, skills, staging
+from hirelens.operators import extraction, history, marts, reports, skills, staging
 
 LANDED_COLS = ["source", "source_posting_id", "company", "title", "location", "url", "description", "remote",
                "salary_min", "salary_max", "salary_currency", "posted_at", "ingested_at", "raw_payload"]
@@ -195,18 +195,13 @@ def test_report_figures_on_empty_input(spark):
     assert len(k) == 1 and k[0].active_postings == 0 and k[0].avg_fit_score is None and k[0].remote_pct is None
 
 
-def test_salted_dimension_join_equals_the_broadcast_join(spark):
-    from hirelens.operators.dimensions import join_dimension
-
-    # A hot key: most fact rows share one skill.
-    fact = spark.createDataFrame([(f"k{i}", "SQL" if i % 4 else f"s{i % 7}") for i in range(400)], "posting_key string, skill string")
-    dim = spark.createDataFrame([("sql", "SQL!"), ("s3", "S3!")], "alias_key string, canonical string")
-    args = (fact, dim, [(F.lower(fact["skill"]), "alias_key")], "left")
-    small = join_dimension(*args, spread=[fact["posting_key"]])
-    salted = join_dimension(*args, spread=[fact["posting_key"]], max_rows=1, salt_buckets=8)
-    def rows(df):
-        return sorted((r.posting_key, r.skill, r.canonical) for r in df.collect())
-    assert rows(small) == rows(salted) and len(rows(salted)) == 400
+def test_skills_are_found_by_any_spelling_in_a_large_alias_table(spark):
+    aliases = spark.range(250_000).select(F.concat(F.lit("tool"), "id").alias("alias"), F.concat(F.lit("Tool "), "id").alias("canonical"))
+    more = spark.createDataFrame([("Google Big Query", "BigQuery"), ("C++", "C++"), ("k8s", "Kubernetes"), (None, "x"), ("y", None), ("..", "dots")], "alias string, canonical string")
+    texts = ["We use PowerBI, power-bi and Power BI.", "google big\nquery; c++ not C; K8S,TOOL249999!", "sql server and MySQL, Node.js; scala2", "excellent rusty tools", "", None]
+    rows = spark.createDataFrame([(str(i), "Analyst", None, None, t) for i, t in enumerate(texts)], "posting_key string, title string, company string, location string, description string")
+    found = {r.posting_key: r.skills for r in extraction.RuleExtractor(aliases.union(more)).extract(rows).collect()}
+    assert found == {"0": ["Power BI"], "1": ["BigQuery", "C++", "Kubernetes", "Tool 249999"], "2": ["MySQL", "Node.js", "SQL", "SQL Server"], "3": [], "4": [], "5": []}
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):

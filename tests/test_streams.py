@@ -37,7 +37,7 @@ def test_landing_survives_a_restart(spark, folder, tmp_path):
     landing.land(stream, land_dir, rej, ck)
     landing.land(stream_sources.message_files_stream(spark, src + "/*", max_files_per_trigger=1), land_dir, rej, ck)
     landed = landing.read_landed(spark, land_dir)
-    expected, bad = messages.decode_messages(msgs)
+    expected = messages.landed_rows(messages.read_messages(msgs))
     assert landed.count() == expected.count()
     assert landed.select("partition", "offset").distinct().count() == landed.count()
     assert landed.select("partition", "offset").subtract(expected.select("partition", "offset")).count() == 0

@@ -1,6 +1,7 @@
 """Inputs that must not pass as readable, whole-text rules, and the repost reports on made-up rows."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from hirelens.operators.reports import ghost_rate_by_company
 from hirelens.operators.scoring import RuleScorer
 from hirelens.operators.skills import explode_skills
 from hirelens.plans.models import write_snapshots
+from hirelens.sources.messages import landed_rows, read_messages, rejected_messages
 from hirelens.streaming.snapshots import read_table_or_none
 
 
@@ -23,6 +25,18 @@ def test_only_single_json_values_are_readable(spark):
     assert found == texts[:2] + [None] * 6
 
 
+def test_mistyped_fields_are_null_and_odd_values_are_rejected(spark):
+    values = ['{"title": 5, "company": {"b": 1}, "remote": "true", "salary_min": "9", "salary_max": 9.5, "location": "x", "posted_at": null, "raw_payload": {"z": 1, "a": [1.50]}}',
+              ' {"title": "t", "remote": false, "salary_min": 100000, "ingested_at": 7}', '{"title": "t"} {', '{"title": "t"}] <html>', '["t"]', '{"title": ', "", None]
+    rows = spark.createDataFrame([(i, 0, "k", v, None) for i, v in enumerate(values)], "offset long, partition int, key string, value string, timestamp timestamp_ntz")
+    read = read_messages(rows)
+    landed = {r.offset: {k: v for k, v in r.asDict().items() if v is not None} for r in landed_rows(read).collect()}
+    assert landed == {0: {"offset": 0, "partition": 0, "salary_max": 9.5, "location": "x", "raw_payload": landed[0]["raw_payload"]},
+                      1: {"offset": 1, "partition": 0, "title": "t", "remote": False, "salary_min": 100000.0}}
+    assert json.loads(landed[0]["raw_payload"]) == {"z": 1, "a": [1.5]}
+    assert {r.offset: r.reason for r in rejected_messages(read).collect()} == {**dict.fromkeys(range(2, 7), "not a JSON object"), 7: "null value"}
+
+
 def test_offsets_and_unknown_zones(spark):
     cases = {"2026-01-01T10:00:00+05": 5, "2026-01-01T10:00:00+05:00": 5, "2026-01-01T10:00:00Z": 10, "2026-01-01 10:00:00": 10,
              "2026-01-01T10:00:00 EST": None, "2026-01-01T10:00:00Zulu": None}
