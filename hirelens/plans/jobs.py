@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.session import new_run_dir
+from hirelens.session import new_run_dir, shared_root
 from hirelens.sources import boards, messages
 from hirelens.streaming import landing
 from hirelens.streaming import snapshots as stream_snaps
@@ -356,18 +356,15 @@ def publish_posting_messages(spark: SparkSession, data_dir: str, now: dt.datetim
     return spark.read.parquet(path)
 
 
-def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_messages: int = 50_000) -> DataFrame:
     """Drain the posting topic into the landing table, resumable from its checkpoint.
 
-    Micro-batch size (files here, ``max_messages`` offsets with a Kafka
-    source) bounds each batch and never changes the landed rows.
+    At most ``max_messages`` are landed at a time, which never changes the landed rows.
     """
     run_dir = run_dir or new_run_dir(spark, "landing")
-    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"),
-                                                 max_files_per_trigger)
+    stream = stream_sources.message_files_stream(spark, tables.table_path(data_dir, "posting_messages"))
     landing_path = os.path.join(run_dir, "landed")
-    landing.land(stream, landing_path, os.path.join(run_dir, "rejects"), os.path.join(run_dir, "_checkpoint"))
+    landing.land(stream, landing_path, os.path.join(run_dir, "rejects"), os.path.join(run_dir, "_checkpoint"), max_messages)
     return landing.read_landed(spark, landing_path)
 
 
@@ -561,9 +558,13 @@ def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 # runs and extracts
 
 def export_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Materialize the five marts and write their serving extracts; one row per extract."""
+    """Materialize the five marts and write their serving extracts; one row per extract.
+
+    Without ``root`` they go to the folder ``extracts`` of the shared folder, the same
+    in every run, so that readers find the newest version there.
+    """
     m = PostingModels(spark, data_dir, materialize=True)
-    written = export.write_extracts(m.all_models(), root or m.path("extracts"))
+    written = export.write_extracts(m.all_models(), root or os.path.join(shared_root(spark), "extracts"))
     return spark.createDataFrame(written, "extract string, row_count bigint")
 
 

@@ -61,6 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, which all sessions have in common; else this session's own."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's written tables, under the checkpoint root."""
     root = checkpoint_root(spark)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.sources.messages import landed_rows, read_messages, rejected_messages
 
@@ -19,16 +20,46 @@ LANDED_STREAM_COLUMNS = ["partition", "offset", "source", "source_posting_id", "
                          "ingested_at", "raw_payload"]
 
 
-def land(messages: DataFrame, landing_path: str, rejects_path: str, checkpoint: str) -> None:
-    """Run the landing stream until the topic is drained (``availableNow``), then stop."""
+def offset_ranges(batch: DataFrame, max_messages: int) -> list[Column]:
+    """Conditions that cut a batch into parts of at most ``max_messages`` messages, along the offsets of each partition.
+
+    They compare plain columns, so each part reads only the file blocks that hold its
+    offsets. The cuts are quantiles, hence the tenth of room left in each part.
+    """
+    total = batch.count()
+    if total <= max_messages:
+        return [F.lit(True)]
+    parts = -(-11 * total // (10 * max_messages))
+    cuts = batch.where("`partition` IS NOT NULL AND `offset` IS NOT NULL").groupBy("partition").agg(
+        F.percentile_approx("offset", F.array(*[F.lit(i / parts) for i in range(1, parts)]), 100 * parts).alias("offsets")).collect()
+    ranges = []
+    for i in range(parts):
+        part = F.lit(False) if i else F.col("partition").isNull() | F.col("offset").isNull()
+        for r in cuts:
+            after = F.col("offset") > r.offsets[i - 1] if i else F.lit(True)
+            part |= (F.col("partition") == r.partition) & after & (F.col("offset") <= r.offsets[i] if i < parts - 1 else F.lit(True))
+        ranges.append(part)
+    return ranges
+
+
+def land(messages: DataFrame, landing_path: str, rejects_path: str, checkpoint: str, max_messages: int = 50_000) -> None:
+    """Run the landing stream until the topic is drained (``availableNow``), then stop.
+
+    A file source hands over whole files; a micro-batch with more than ``max_messages``
+    is landed in several steps. The first replaces what an interrupted run of the same
+    batch left, so the landed rows do not depend on the number of steps.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        read = read_messages(batch).persist()  # written twice, read once
-        try:
-            landed_rows(read).write.mode("overwrite").parquet(os.path.join(landing_path, f"batch_id={batch_id}"))
-            rejected_messages(read).write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
-        finally:
-            read.unpersist()
+        mode = "overwrite"
+        for part in offset_ranges(batch, max_messages):
+            read = read_messages(batch.where(part)).persist()  # written twice, read once
+            try:
+                landed_rows(read).write.mode(mode).parquet(os.path.join(landing_path, f"batch_id={batch_id}"))
+                rejected_messages(read).write.mode(mode).parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
+            finally:
+                read.unpersist()
+            mode = "append"
 
     query = (messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hirelens.operators import history, marts, staging
+from hirelens.plans import jobs
 from hirelens.plans.models import write_snapshots
 from hirelens.sources import messages, tables
 from hirelens.streaming import landing
@@ -43,6 +44,20 @@ def test_landing_survives_a_restart(spark, folder, tmp_path):
     assert landed.select("partition", "offset").subtract(expected.select("partition", "offset")).count() == 0
 
 
+def test_one_large_file_lands_in_several_steps(spark, folder, tmp_path, monkeypatch):
+    msgs = tables.posting_messages(spark, folder)
+    sizes = [msgs.where(part).count() for part in landing.offset_ranges(msgs, 100)]
+    assert len(sizes) > 3 and max(sizes) <= 100 and sum(sizes) == msgs.count()
+    whole = jobs.land_posting_stream(spark, folder)
+    steps, written = [], landing.read_messages
+    monkeypatch.setattr(landing, "read_messages", lambda part: steps.append(part) or written(part))
+    small = jobs.land_posting_stream(spark, folder, run_dir=str(tmp_path), max_messages=100)
+    assert len(steps) == len(sizes)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, whole.collect()))
+    again = jobs.land_posting_stream(spark, folder, run_dir=str(tmp_path), max_messages=100)
+    assert again.count() == whole.count() and len(steps) == len(sizes)
+
+
 def test_fold_does_not_depend_on_batch_size(spark, folder, tmp_path):
     src = str(tmp_path / "topic")
     _split_messages(spark, folder, src)
