@@ -44,7 +44,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     Prefix sums come in two steps: over ranges of the random key, then within each
     range, so a source of any size is sorted by many tasks.
     """
-    docs = docs.drop("source_size", "target", "taken").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    docs, own = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", size.alias("size")), docs.columns  # no column can clash inside the struct
     targets = source_targets(docs.select("source", "size"), weights, share, most)
     key = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
     ranges = F.ceil(F.col("rows") / ROWS_PER_RANGE)
@@ -65,8 +66,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     budget = F.floor("target")
     rounds = F.coalesce(F.floor(budget / F.nullif("source_size", F.lit(0))), F.lit(0))
     last = F.greatest(F.lit(0), F.least("size", budget - rounds * F.col("source_size") - start))
-    return rows.withColumn("taken", (rounds * F.col("size") + last).cast("long")) \
-        .drop("rows", "mix_key", "mix_range", "range_source", "range_at", "range_start")
+    new = ["size", "source_size", "target", "taken"]
+    kept = [F.col("row")[c].alias(c) for c in own if c not in new]
+    return rows.withColumn("taken", (rounds * F.col("size") + last).cast("long")).select(*kept, *new)
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -79,12 +81,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Documents of which nothing is taken are not in the mix.
     """
-    mix = mix_sources(docs, **options).where("taken > 0")
+    whole = docs.select("doc_id", "text", "source", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+    mix = mix_sources(whole, **options).where("taken > 0")
     copies = mix.withColumn("words", F.explode(F.concat(
         F.array_repeat("size", F.floor(F.col("taken") / F.col("size")).cast("int")),
         F.when(F.col("taken") % F.col("size") > 0, F.array(F.col("taken") % F.col("size"))).otherwise(F.array().cast("array<bigint>")))))
     text = F.when(F.col("words") < F.col("size"), first_words(F.col("text"), F.col("words").cast("int"))).otherwise(F.col("text"))
-    out = copies.withColumn("text", text)
+    made = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        made["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return copies.select(*(made.get(c, F.col("document")[c]).alias(c) for c in docs.columns))

@@ -1,4 +1,4 @@
-"""Personal data in texts: patterns propose spans, checksums confirm them, and words before a span adjust its score."""
+"""Personal data in texts: patterns propose spans, checksums confirm them, and words near a span adjust its score."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ BASE_PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Further kinds: country code, two check digits and an account number; and a number that needs a telling word before it.
+#: Further kinds: country code, two check digits and an account number; and a number that needs a telling word near it.
 MORE_PATTERNS = {
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -60,23 +60,44 @@ def _confirmed(kind: str, found: Column) -> Column:
     return _account_is_valid(found) if kind == "iban" else F.lit(True)
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """Confirmed spans of one kind; positions add up from the pieces between the matches."""
-    pattern = BASE_PATTERNS.get(kind) or MORE_PATTERNS[kind]
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                        lambda before, found: F.struct(before.alias("before"), found.alias("found")))
-
+def _placed(pieces: Column, kind: str) -> Column:
+    """Spans of some neighbouring pieces, counted from the first one's start, and where the last one ends."""
     def place(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["before"])
         end = start + F.length(piece["found"])
-        told = F.right(piece["before"], F.lit(CONTEXT_CHARS)).rlike(rf"(?i)\b({CONTEXT_WORDS[kind]})\b")
-        score = F.lit(SCORES[kind]) + F.when(told, CONTEXT_GAIN).otherwise(0.0)
+        words = F.concat(F.right(F.concat(state["tail"], piece["before"]), F.lit(CONTEXT_CHARS)), F.lit(" | "), F.left(piece["after"], F.lit(CONTEXT_CHARS)))
+        score = F.lit(SCORES[kind]) + F.when(words.rlike(rf"(?i)\b({CONTEXT_WORDS[kind]})\b"), CONTEXT_GAIN).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_order"), end.alias("end"), F.lit(kind).alias("kind"),
                         piece["found"].alias("found"), F.least(score, F.lit(1.0)).alias("score"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        tail = F.right(F.concat(state["tail"], F.right(piece["before"], F.lit(CONTEXT_CHARS)), F.lit(" "), piece["found"]), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(state["spans"], span).alias("spans"))
 
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("spans")), place)
+
+
+def _spans(text: Column, kind: str) -> Column:
+    """Confirmed spans of one kind; positions add up from the pieces between the matches.
+
+    Spans are appended to blocks of about as many as there are blocks, and each block
+    then moves by where the one before it ends. Appending all to one array would copy
+    it for every span.
+    """
+    pattern = BASE_PATTERNS.get(kind) or MORE_PATTERNS[kind]
+    between = F.split(text, pattern, -1)
+    pieces = F.transform(F.array(F.struct(between.alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))), lambda s: F.zip_with(
+        F.arrays_zip(s["between"].alias("before"), F.slice(s["between"], F.lit(2), F.size(s["between"])).alias("after")), s["found"],
+        lambda around, found: F.struct(around["before"].alias("before"), found.alias("found"), around["after"].alias("after"))))
     none = F.array().cast(_SPAN)
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda state: state["spans"])
+
+    def joined(pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.ceil(F.size(pieces) / size).cast("int") - 1), lambda b: _placed(F.slice(pieces, b * size + 1, size), kind))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")), lambda state, block: F.struct(
+            (state["at"] + F.coalesce(block["at"], F.lit(0))).alias("at"),
+            F.array_append(state["spans"], F.transform(block["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))).alias("spans")),
+            lambda state: F.flatten(state["spans"]))
+
+    placed = F.transform(pieces, joined)[0]
     # The piece after the last match has no match of its own, and null is never confirmed.
     sure = F.filter(placed, lambda s: s["found"].isNotNull() & _confirmed(kind, s["found"]) & (F.lit(kind in BASE_PATTERNS) | (s["score"] >= LEAST_SCORE)))
     likely = F.contains(text, F.lit(_HINTS[kind])) if kind in _HINTS else F.lit(True)
@@ -89,7 +110,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A span has start and end (code points, end exclusive), kind, the found text
     and a score from 0 to 1. Emails, IP addresses, card and phone numbers are
     reported whenever their pattern and checks hold, whatever their score;
-    bank accounts must pass mod-97, and national ids need a telling word before
+    bank accounts must pass mod-97, and national ids need a telling word near
     them. Matches of one kind do not overlap, those of two kinds may. Null and
     empty texts have no spans. All columns are kept, and one named personal_data
     is replaced.

@@ -87,6 +87,13 @@ def test_long_repeats_on_one_or_two_lines_go(spark):
     assert [r.n_removed for r in found] == [0, 1, 0, 2, 0, 0, 0, 1]
 
 
+def test_very_many_lines_and_columns_of_any_name(spark):
+    text = "\n".join(f"line {i} of a long text" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text, "a", 5, 7), (2, "own\n\n" + text + "\nlast", "b", 6, 8)], "doc_id long, text string, gone string, row int, repeats int")
+    found = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in found] == [(text, "a", 5, 7, 100_000, 0), ("own\n\nlast", "b", 6, 8, 100_002, 100_000)]
+
+
 def test_repeated_passages_match_a_plain_search(spark, texts):
     pick = random.Random(9)
     encoded = [(t or "").encode() for t in texts + [t[pick.randrange(20):] for t in texts[:60]]]

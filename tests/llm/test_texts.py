@@ -38,7 +38,8 @@ def test_personal_data_is_found_by_place(spark):
         "call +1 (555) 555-0100 or +12": ["phone:5:22"],
         "1.1.1.1@a.b": ["email:0:11", "ip:0:7"],
         "GB82 WEST 1234 5698 7654 32 but GB83 WEST 1234 5698 7654 32": ["iban:0:27"],
-        "ssn 078-05-1120 and 078-05-1121": ["national_id:4:15"],
+        "ssn 078-05-1120 and 078-05-1121": ["national_id:4:15", "national_id:20:31"],
+        "078-05-1120 is my ssn": ["national_id:0:11"], "ssn " + "of one person and another and yet another, " + "078-05-1120": [],
         "9" * 3000 + "@" + "a." * 3000 + "b": ["email:0:9002"],
     }
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(cases)], "doc_id long, text string, personal_data int")
@@ -46,6 +47,23 @@ def test_personal_data_is_found_by_place(spark):
     assert found == list(cases.values())
 
 
+def test_texts_with_very_many_spans(spark):
+    text = "é email to ab@c.de, " * 50_000
+    (found,) = find_personal_data(spark.createDataFrame([(text,)], "text string")).select("personal_data").first()
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer("ab@c.de", text)]
+    assert {s.score for s in found} == {1.0}
+
+
+def test_mixes_keep_columns_of_any_name(spark):
+    names = ["rows", "mix_key", "row", "size", "target", "range_at", "document", "words", "n_chars"]
+    docs = spark.createDataFrame([(i, "a b c", "s", *range(9)) for i in range(5)], "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    mix = mix_sources(docs)
+    assert mix.columns == [c for c in docs.columns if c not in ("size", "target")] + ["size", "source_size", "target", "taken"]
+    assert {(r.rows, r.mix_key, r.range_at, r.size) for r in mix.collect()} == {(0, 1, 5, 3)}
+    texts = mixed_documents(docs)
+    assert texts.columns == docs.columns and {(r.rows, r["size"], r.target, r.document, r.words) for r in texts.collect()} == {(0, 3, 4, 6, 7)}
+
+
 def test_mix_meets_its_targets(spark):
     pick = random.Random(6)
     docs = [(i, " ".join("w" * pick.randint(0, 9) for _ in range(pick.randint(1, 50))), pick.choice(["a", "b", "b", "b", "c", None]), 1) for i in range(400)]
