@@ -1,6 +1,5 @@
 """Lexical search, version fingerprints and hard negatives against plain restatements."""
 
-import difflib
 import math
 import re
 
@@ -108,14 +107,13 @@ def test_likeness_follows_the_shared_text_in_small_and_large_versions(spark):
     found = compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, share double"), ["edited"]).collect()
     assert np.corrcoef([r.share for r in found], [r.edited_likeness for r in found])[0, 1] > 0.98
     assert max(abs(r.share - r.edited_likeness) for r in found if len(r.edited_removed) > 50) < 0.15
-    assert difflib.SequenceMatcher(None, rows[0][1], rows[0][1]).ratio() == 1
 
 
 def mined(vectors, labels, every, positives, negatives):
     whole = [None if v is None or not v or not all(x is not None and math.isfinite(x) for x in v) else [math.floor(256 * x) for x in v] for v in vectors]
     usable = [i for i, v in enumerate(whole) if v is not None and labels[i] is not None]
     out = []
-    for a in usable[::1]:
+    for a in usable:
         if a % every:
             continue
         scores = {i: sum(x * y for x, y in zip(whole[a], whole[i])) for i in usable if i != a}
