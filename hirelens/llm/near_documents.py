@@ -118,6 +118,69 @@ def _neighbours(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+class RareShingles:
+    """Which sets of a block can be alike at all, found by the rarest shingles they share.
+
+    With all shingles in one order, rarest first, the overlap that two alike sets
+    need puts a common shingle among the first few of both. The smaller set needs
+    fewer of them than the larger, so each set has a short and a long list. Texts
+    that only share a template differ in their rarest shingles and never meet.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        sizes = np.array([len(s) for s in sets])
+        _, code, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        by_count = np.argsort(counts, kind="stable")
+        rank = np.empty(len(counts), np.int64)
+        rank[by_count] = np.arange(len(counts))
+        ordered = np.sort(np.repeat(np.arange(len(sets)), sizes) << 32 | rank[code])
+        owner, code = ordered >> 32, ordered & (2**32 - 1)
+        place = np.arange(len(code)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        shared = counts[by_count][code] > 1
+        self._own, self._holders = [], []
+        for overlap in (-(-2 * percent * sizes // (100 + percent)), -(-percent * sizes // 100)):
+            listed = shared & (place <= np.repeat(sizes - overlap, sizes))
+            sets_, codes = owner[listed], code[listed]
+            self._own.append(np.split(codes, np.searchsorted(sets_, np.arange(1, len(sets)))))
+            order = np.argsort(codes, kind="stable")
+            bounds = np.searchsorted(codes[order], np.arange(len(counts) + 1))
+            self._holders.append((sets_[order], bounds[:-1], bounds[1:].copy()))
+
+    def candidates(self, i: int, waiting: np.ndarray) -> np.ndarray:
+        """The sets still marked in ``waiting`` that may be alike to set ``i``; others leave the lists for good."""
+        found = [np.zeros(0, np.int64)]
+        for own, (holders, begins, ends) in zip(self._own, reversed(self._holders)):
+            codes = own[i]
+            for code in codes[ends[codes] > begins[codes]].tolist():
+                held = holders[begins[code]:ends[code]]
+                held = held[waiting[held]]
+                ends[code] = begins[code] + len(held)
+                holders[begins[code]:ends[code]] = held
+                found.append(held)
+        return np.unique(np.concatenate(found))
+
+
+def alike_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """(member, first member) of the groups that a similarity of ``percent`` / 100 or more connects; no set is empty."""
+    sizes, waiting, rare = np.array([len(s) for s in sets]), np.ones(len(sets), bool), RareShingles(sets, percent)
+    for first in range(len(sets)):
+        queue = [first] if waiting[first] else []
+        waiting[first] = False
+        while queue:
+            i = queue.pop()
+            others = rare.candidates(i, waiting)
+            others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
+            if not len(others):
+                continue
+            values = np.concatenate([sets[j] for j in others])
+            place = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
+            shared = np.add.reduceat(sets[i][place] == values, np.cumsum(np.append(0, sizes[others][:-1])), dtype=np.int64)
+            near = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+            waiting[near] = False
+            queue += near.tolist()
+            yield from ((j, first) for j in near.tolist())
+
+
 def _confirm(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Exact links between the texts of one block."""
     def run(rows: pa.Table) -> pa.Table:
@@ -126,20 +189,10 @@ def _confirm(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         for batch in rows.to_batches():
             for part in textbytes.slices(batch):
                 sets += textbytes.shingle_sets(part.column("text"), width)
-        sizes = np.array([len(s) for s in sets])
-
-        def alike(i: int, others: np.ndarray) -> np.ndarray:
-            near = np.zeros(len(others), bool)
-            fit = np.flatnonzero(100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))
-            if len(fit):
-                values = np.concatenate([sets[j] for j in others[fit]])
-                place = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
-                shared = np.add.reduceat(sets[i][place] == values, np.cumsum(np.append(0, sizes[others[fit]][:-1])), dtype=np.int64)
-                near[fit] = 100 * shared >= percent * (sizes[i] + sizes[others[fit]] - shared)
-            return near
-
-        found = list(_spread(ids, alike))
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+        filled = [i for i, s in enumerate(sets) if len(s)]
+        found = np.array(list(alike_sets([sets[i] for i in filled], percent)) if filled else [], np.int64).reshape(-1, 2)
+        ids = ids[filled]
+        return pa.table({"a": pa.array(ids[found[:, 0]], pa.int64()), "b": pa.array(ids[found[:, 1]], pa.int64())})
     return run
 
 
@@ -156,7 +209,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Texts with equal sets are represented by one of them from the start. A group of
     candidates above BLOCK_SHINGLES is dealt into cells, and every pair of cells
-    is compared, so no task holds a whole group.
+    meets, so no task holds a whole group. Where cells meet, only texts that share
+    some of their rarest shingles are compared.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
