@@ -124,17 +124,28 @@ def _steps(rising: np.ndarray) -> np.ndarray:
     return np.diff(rising >> low, prepend=np.uint64(0)) << low
 
 
+def _holder_type(holders: int) -> str:
+    return "u1" if holders <= 2**8 else "<u2" if holders <= 2**16 else "<u4"
+
+
 def _questions(chunk: int, keys: tuple[np.ndarray, np.ndarray], docs: np.ndarray, splitters: np.ndarray) -> list[dict]:
-    """For every range the chunk's distinct keys in order, each with the first document that has it."""
+    """For every range the chunk's distinct keys in order, each with the first document that has it.
+
+    A range gets only the documents of its own keys, so that all questions together
+    stay in proportion to the text however many ranges there are.
+    """
     order, new = _distinct(keys, docs)
     head = order[new]
-    lead, rest = keys[0][head], keys[1][head]
-    holders, holder = np.unique(docs[head], return_inverse=True)
-    packed_holders = np.diff(holders, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+    lead, rest, owners = keys[0][head], keys[1][head], docs[head]
     cuts = np.searchsorted(lead, splitters, side="left")
-    return [{"chunk": chunk, "part": part, "lead": _cut(_steps(lead[a:b]), LEAD_KEY), "rest": _cut(rest[a:b], REST_KEY),
-             "holder": holder[a:b].astype("<u4" if len(holders) > 2**16 else "<u2").tobytes(), "holders": packed_holders}
-            for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(head)])) if b > a]
+    out = []
+    for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(head)])):
+        if b > a:
+            holders, holder = np.unique(owners[a:b], return_inverse=True)
+            out.append({"chunk": chunk, "part": part, "lead": _cut(_steps(lead[a:b]), LEAD_KEY), "rest": _cut(rest[a:b], REST_KEY),
+                        "holder": holder.astype(_holder_type(len(holders))).tobytes(),
+                        "holders": np.diff(holders, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()})
+    return out
 
 
 def _shared_in_part(lead: np.ndarray, part: np.ndarray, rest: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -157,7 +168,7 @@ def _answers(rows: pa.Table) -> pa.Table:
         rest.append(_uncut(row["rest"], REST_KEY))
         steps = np.frombuffer(row["holders"], np.uint8).reshape(8, -1)
         holders = np.cumsum(np.ascontiguousarray(steps.T).view(np.int64).ravel())
-        docs.append(holders[np.frombuffer(row["holder"], "<u4" if len(holders) > 2**16 else "<u2")])
+        docs.append(holders[np.frombuffer(row["holder"], _holder_type(len(holders)))])
         sizes.append(len(docs[-1]))
     lead, rest, docs = map(np.concatenate, (lead, rest, docs))
     order, new = _distinct((lead, rest), docs)

@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from hirelens.llm import repeated_passages
 from hirelens.llm.graph import components
-from hirelens.llm.near_documents import near_duplicates
+from hirelens.llm.near_documents import RareShingles, alike_sets, near_duplicates
 from hirelens.llm.repeated_lines import drop_repeated_lines
 from hirelens.llm.repeated_passages import drop_repeated_passages
 
@@ -57,6 +58,42 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_alike_sets_match_all_pairs(percent):
+    pick = np.random.default_rng(percent)
+    bases = [pick.choice(400, pick.integers(1, 60), replace=False) for _ in range(12)]
+    sets = [np.unique(np.append(b[pick.random(len(b)) < 0.93], pick.integers(0, 400, pick.integers(0, 4)))).astype(np.uint64)
+            for b in bases for _ in range(25)]
+    sets = [s for s in sets if len(s)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared >= percent * (len(a) + len(b) - shared) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = dict(alike_sets(sets, percent))
+    assert [found.get(i, i) for i in range(len(sets))] == group
+
+
+def test_texts_of_one_template_are_not_compared_with_each_other():
+    template = np.arange(250, dtype=np.uint64)
+    sets = [np.append(template, np.arange(1000 + 50 * i, 1050 + 50 * i, dtype=np.uint64)) for i in range(1000)]
+    rare = RareShingles(sets, 80)
+    assert not any(len(rare.candidates(i, np.ones(len(sets), bool))) for i in range(0, len(sets), 100))
+    assert list(alike_sets(sets, 80)) == []
+
+
+def test_questions_about_passages_stay_in_proportion_to_the_text():
+    pick = np.random.default_rng(3)
+    data = pick.integers(97, 123, 1_200_000).astype(np.uint8)
+    chunk = repeated_passages.Chunk(np.arange(600), np.arange(2000, 1_200_001, 2000), data, 50)
+    splitters = np.quantile(chunk.keys[0], np.linspace(0, 1, 5001)[1:-1]).astype(np.uint64)
+    questions = repeated_passages._questions(0, chunk.keys, chunk.docs, splitters)
+    assert len(questions) > 4000
+    assert sum(len(v) for q in questions for v in q.values() if isinstance(v, bytes)) < 2 * len(data)
+
+
 def test_repeated_lines_match_a_plain_search(spark):
     pick = random.Random(8)
     texts = ["\n".join(pick.choice(["a", "b ", " c", "", "d"]) for _ in range(pick.randint(0, 12))) for _ in range(80)] + ODD_TEXTS
