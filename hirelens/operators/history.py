@@ -74,13 +74,14 @@ def _as_of_column(as_of, latest: Column) -> Column:
 
 def posting_history(snapshots: DataFrame) -> DataFrame:
     """Per posting: first and last seen, distinct listings, reposts, calendar span and snapshots."""
-    return (snapshots.groupBy("posting_key")
-            .agg(F.min("ingested_at").alias("first_seen"),
-                 F.max("ingested_at").alias("last_seen"),
-                 F.countDistinct("listing_id").alias("n_listings"),
-                 F.count(F.lit(1)).alias("n_snapshots"))
-            .withColumn("repost_count", F.col("n_listings") - F.lit(1))
-            .withColumn("days_span", times.calendar_days(F.col("first_seen"), F.col("last_seen"))))
+    return _with_spans(snapshots.groupBy("posting_key").agg(
+        F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
+        F.countDistinct("listing_id").alias("n_listings"), F.count(F.lit(1)).alias("n_snapshots")))
+
+
+def _with_spans(seen: DataFrame) -> DataFrame:
+    return seen.withColumns({"repost_count": F.col("n_listings") - F.lit(1),
+                             "days_span": times.calendar_days(F.col("first_seen"), F.col("last_seen")).cast("int")})
 
 
 def job_lifecycle(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS,
@@ -92,14 +93,37 @@ def job_lifecycle(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_
     days to ``as_of``, which defaults to the day of the newest run. ``latest``
     gives the newest stamp where it is known from a cheaper source.
     """
-    latest = latest_run_at(snapshots) if latest is None else latest
-    as_of_day = _as_of_column(as_of, latest)
-    hist = posting_history(snapshots)
+    return _with_activity(posting_history(snapshots), as_of, hours, latest_run_at(snapshots) if latest is None else latest)
+
+
+def _with_activity(hist: DataFrame, as_of, hours: int, latest: Column) -> DataFrame:
+    """Posting histories, with any further columns of theirs, completed to lifecycles."""
+    lifecycle = ["posting_key", "first_seen", "last_seen", "n_listings", "repost_count", "days_span", "n_snapshots"]
     return hist.select(
-        "posting_key", "first_seen", "last_seen", "n_listings", "repost_count",
-        F.col("days_span").cast("int").alias("days_span"), "n_snapshots",
+        *lifecycle,
         (F.col("last_seen") >= latest - F.make_dt_interval(F.lit(0), F.lit(hours))).alias("is_active"),
-        F.datediff(as_of_day, F.to_date("first_seen")).alias("days_since_first_seen"))
+        F.datediff(_as_of_column(as_of, latest), F.to_date("first_seen")).alias("days_since_first_seen"),
+        *[c for c in hist.columns if c not in lifecycle])
+
+
+def posting_records(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS,
+                    latest: Column | None = None) -> DataFrame:
+    """Every posting's lifecycle together with its current record, from one pass over the snapshots.
+
+    Equals :func:`job_lifecycle` joined to :func:`resolve_postings`. Snapshots are
+    first folded to one row per listing, then listings to one per posting, so both
+    steps combine on the map side and the history is built only once.
+    """
+    record = F.struct(*[c for c in schemas.RESOLVED_COLUMNS if c in snapshots.columns and c != "posting_key"])
+    listings = snapshots.groupBy("posting_key", "listing_id").agg(
+        F.max_by(record, "ingested_at").alias("record"), F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"), F.count(F.lit(1)).alias("n_snapshots"))
+    newest_first = F.struct(F.lit("9999-12-31").cast("timestamp_ntz") - F.col("last_seen"), F.col("listing_id"))
+    postings = listings.groupBy("posting_key").agg(
+        F.min_by("record", newest_first).alias("record"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.count("listing_id").alias("n_listings"), F.sum("n_snapshots").alias("n_snapshots"))
+    return _with_activity(_with_spans(postings).select("*", "record.*").drop("record"), as_of, hours,
+                          latest_run_at(snapshots) if latest is None else latest)
 
 
 def posting_activity(snapshots: DataFrame, as_of=None, hours: int = DEFAULT_ACTIVE_HOURS,
@@ -132,16 +156,11 @@ def flag_ghosts(lifecycle: DataFrame, reposts: int = DEFAULT_GHOST_REPOSTS,
     return lifecycle.select("posting_key", "repost_count", "days_span", "is_active", suspected, reason)
 
 
-def posting_lifecycle_mart(resolved: DataFrame, lifecycle: DataFrame, reposts: int = DEFAULT_GHOST_REPOSTS,
+def posting_lifecycle_mart(records: DataFrame, reposts: int = DEFAULT_GHOST_REPOSTS,
                            days: int = DEFAULT_GHOST_DAYS) -> DataFrame:
-    """Every resolved posting with its lifecycle and ghost flag.
-
-    Both inputs come out of a shuffle on posting_key, so the inner join
-    reuses that partitioning instead of shuffling again.
-    """
-    joined = resolved.join(lifecycle, "posting_key", "inner")
+    """Every resolved posting with its lifecycle (see :func:`posting_records`) and ghost flag."""
     suspected, reason = ghost_columns(reposts, days)
-    return joined.select(
+    return records.select(
         "posting_key", "company", "title", "location", "remote", "salary_min", "salary_max", "url",
         "source", "first_seen", "last_seen", "is_active", "repost_count", "days_span",
         "days_since_first_seen", suspected, reason)

@@ -84,8 +84,8 @@ def salary_benchmarks(resolved: DataFrame, lo: int = SALARY_LO, hi: int = SALARY
     return agg.orderBy("role_category", "remote_bucket")
 
 
-def enrich_postings(resolved: DataFrame, latest_extraction: DataFrame) -> DataFrame:
-    """Resolved postings overlaid with their latest extracted fields.
+def enrich_postings(resolved: DataFrame, latest_extraction: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Resolved postings overlaid with their latest extracted fields; ``keep`` names columns carried along.
 
     remote_type keeps an extracted value even when it is 'unknown'; only a
     missing one falls back to the source flag, then to 'unknown'.
@@ -98,7 +98,7 @@ def enrich_postings(resolved: DataFrame, latest_extraction: DataFrame) -> DataFr
     return joined.select(
         "posting_key", "company", "title", "location", "url", "source", "salary_min", "salary_max",
         "posted_at", *[c for c in resolved.columns if c == "description"], remote_type.alias("remote_type"), "seniority", "role_category",
-        "min_years_experience", "skills", F.coalesce(F.col("_extracted"), F.lit(False)).alias("is_enriched"))
+        "min_years_experience", "skills", F.coalesce(F.col("_extracted"), F.lit(False)).alias("is_enriched"), *(keep or []))
 
 
 def skill_demand(skills: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -118,12 +118,14 @@ def skill_demand(skills: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count(F.when(F.col("role_category") == "Data Engineer", F.lit(1))).alias("de_postings"))
 
 
-def active_matches(enriched: DataFrame, lifecycle: DataFrame, fit_latest: DataFrame) -> DataFrame:
-    """Active, scored postings with their latest fit and lifecycle, best fit first."""
-    life = lifecycle.filter(F.col("is_active")).select("posting_key", "is_active", "first_seen",
-                                                       "repost_count", "days_span")
-    fit = fit_latest.select("posting_key", "fit_score", "verdict", "reason")
-    joined = enriched.join(life, "posting_key", "inner").join(fit, "posting_key", "inner")
+def active_matches(records: DataFrame, latest_extraction: DataFrame, fit_latest: DataFrame) -> DataFrame:
+    """Active, scored postings with their latest extraction and fit, best fit first.
+
+    ``records`` holds each posting with its lifecycle, so inactive ones leave before any join.
+    """
+    enriched = enrich_postings(records.filter(F.col("is_active")), latest_extraction,
+                               ["is_active", "first_seen", "repost_count", "days_span"])
+    joined = enriched.join(fit_latest.select("posting_key", "fit_score", "verdict", "reason"), "posting_key", "inner")
     return joined.select(
         "posting_key", "company", "title", "role_category", "location", "remote_type", "seniority",
         "salary_min", "salary_max", "skills", "url", "fit_score", "verdict", "reason", "is_active",

@@ -145,6 +145,13 @@ class PostingModels:
     def lifecycle(self) -> DataFrame:
         return self._keep("lifecycle", history.job_lifecycle(self.sightings, self.as_of, latest=self.latest_run))
 
+    @cached_property
+    def posting_records(self) -> DataFrame:
+        """Resolved postings without descriptions, with their lifecycles; stored models are joined, others built in one pass."""
+        if self.materialize:
+            return self.resolved_brief.join(self.lifecycle, "posting_key")
+        return history.posting_records(self.sightings, self.as_of, latest=self.latest_run)
+
     @cached_property
     def latest_extraction(self) -> DataFrame:
         return latest_enrichment(self.enrichment_log)
@@ -170,7 +177,7 @@ class PostingModels:
 
     @cached_property
     def posting_lifecycle(self) -> DataFrame:
-        return self._keep("posting_lifecycle", history.posting_lifecycle_mart(self.resolved_brief, self.lifecycle))
+        return self._keep("posting_lifecycle", history.posting_lifecycle_mart(self.posting_records))
 
     @cached_property
     def market_trends(self) -> DataFrame:
@@ -186,7 +193,7 @@ class PostingModels:
 
     @cached_property
     def active_matches(self) -> DataFrame:
-        return self._keep("active_matches", marts.active_matches(self.enriched_brief, self.lifecycle, self.latest_fit))
+        return self._keep("active_matches", marts.active_matches(self.posting_records, self.latest_extraction, self.latest_fit))
 
     def all_models(self) -> dict[str, DataFrame]:
         return {
