@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """One row per ``key``: the first row under ``order`` (give it a total order).
 
     ``row_number() = 1`` lets Spark insert a partial WindowGroupLimit before

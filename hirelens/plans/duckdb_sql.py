@@ -599,3 +599,24 @@ SELECT s.profile_id, s.digest_date, rank() OVER (PARTITION BY s.profile_id, s.di
 FROM scores s JOIN resolved r USING (posting_key)
 WHERE EXISTS (SELECT 1 FROM snapshots p WHERE p.posting_key = s.posting_key AND p.ingested_at >= CAST(s.digest_date AS TIMESTAMP) - INTERVAL 12 HOURS
               AND p.ingested_at < CAST(s.digest_date AS TIMESTAMP) + INTERVAL 24 HOURS)"""
+
+_TRACKED = ["company", "description", "location", "remote", "salary_max", "salary_min", "title", "url"]
+
+TRACK_LISTING_CHANGES_SQL = _with("snapshots") + f""", compared AS (
+  SELECT *, row_number() OVER listing AS place,
+         list_filter([{', '.join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER listing THEN '{c}' END" for c in _TRACKED)}], lambda x: x IS NOT NULL) AS differing
+  FROM snapshots WHERE source_posting_id IS DISTINCT FROM 'None' WINDOW listing AS (PARTITION BY listing_id ORDER BY ingested_at)),
+versioned AS (
+  SELECT *, sum(CASE WHEN place = 1 OR len(differing) > 0 THEN 1 ELSE 0 END) OVER (PARTITION BY listing_id ORDER BY ingested_at) AS version FROM compared)
+SELECT listing_id, version, min(ingested_at) AS valid_from,
+  lead(min(ingested_at)) OVER (PARTITION BY listing_id ORDER BY version) AS valid_to, count(*) AS n_snapshots,
+  CASE WHEN version = 1 THEN [] ELSE arg_min(differing, ingested_at) END AS changed,
+  {', '.join(f'min({c}) AS {c}' for c in ['posting_key', 'company', 'title', 'location', 'url', 'description', 'remote', 'salary_min', 'salary_max'])}
+FROM versioned GROUP BY listing_id, version"""
+
+RECOVER_LOST_MESSAGES_SQL = _with_stream() + """SELECT "partition", "offset", source, source_posting_id, company, title,
+  location, url, description, remote, salary_min, salary_max, salary_currency, posted_at, ingested_at, raw_payload
+FROM stream_landed
+WHERE (source, source_posting_id, ingested_at) NOT IN (SELECT (source, source_posting_id, ingested_at) FROM landed_postings)
+  AND source IS NOT NULL AND source_posting_id IS NOT NULL AND ingested_at <= (SELECT max(ingested_at) FROM landed_postings)
+QUALIFY row_number() OVER (PARTITION BY source, source_posting_id, ingested_at ORDER BY "partition", "offset") = 1"""

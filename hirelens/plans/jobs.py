@@ -21,9 +21,9 @@ from hirelens.streaming import landing
 from hirelens.streaming import snapshots as stream_snaps
 from hirelens.streaming import sources as stream_sources
 
-from hirelens.operators import approx, digest
+from hirelens.operators import approx, changes, digest
 from hirelens.operators import enrichment_pass as enrichment_pass_op
-from hirelens.operators import extraction, ghost_risk, history, learning, marts, monitoring, quality, relocations, reports, scoring, skills, staging
+from hirelens.operators import extraction, ghost_risk, history, learning, marts, monitoring, pay_premium, quality, relocations, reports, scoring, skills, staging
 from hirelens.operators import text_salaries
 from hirelens.operators.latest import latest_enrichment as _latest_enrichment
 from hirelens.operators.latest import latest_fit as _latest_fit
@@ -132,6 +132,11 @@ def ghost_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ghost_reasons(PostingModels(spark, data_dir).posting_lifecycle)
 
 
+def track_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every listing: what it showed, from when to when, and what was edited."""
+    return changes.listing_changes(PostingModels(spark, data_dir).snapshots)
+
+
 # market and salary marts
 
 def ghost_rate_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +198,13 @@ def fill_text_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_salaries.fill_text_salaries(PostingModels(spark, data_dir).sightings, tables.posting_pages(spark, data_dir))
 
 
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less listings pay that ask for a skill, all else equal."""
+    m = PostingModels(spark, data_dir)
+    factors = tables.store(pay_premium.listing_factors(m.sightings, m.enrichment_log, m.aliases), m.path("pay_factors"))
+    return pay_premium.skill_pay_premium(factors)
+
+
 def merge_relocated_postings(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Posting keys that advertise one role in several places, by their page texts."""
     return relocations.merge_relocated_postings(tables.posting_pages(spark, data_dir), threshold)
@@ -368,6 +380,22 @@ def land_posting_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     return landing.read_landed(spark, landing_path)
 
 
+def recover_lost_messages(spark: SparkSession, data_dir: str, recovered_path: str | None = None) -> DataFrame:
+    """Land the messages that the topic carried but landing never received; returns those of this run.
+
+    They are appended to ``recovered_path``, which belongs to the landing table: what
+    earlier runs put there counts as landed, so a second run finds nothing.
+    """
+    run_dir = new_run_dir(spark, "recovered")
+    recovered_path = recovered_path or os.path.join(run_dir, "landed")
+    landed = tables.landed_postings(spark, data_dir).select("source", "source_posting_id", "ingested_at")
+    if enrichment_pass_op.exists(spark, recovered_path):
+        landed = landed.unionByName(landing.read_landed(spark, recovered_path).select(*landed.columns))
+    lost = tables.store(landing.lost_messages(tables.posting_messages(spark, data_dir), landed), os.path.join(run_dir, "found"))
+    lost.write.mode("append").parquet(recovered_path)
+    return lost
+
+
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored snapshots plus every new snapshot of the posting stream, folded batch by batch."""
     m = PostingModels(spark, data_dir, store_snapshots=True)
@@ -515,6 +543,11 @@ def monitor_source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.source_volume(tables.landed_postings(spark, data_dir))
 
 
+def detect_payload_drift(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Fields that boards added to, dropped from or retyped in their payloads within the last ``days``."""
+    return changes.payload_drift(tables.landed_postings(spark, data_dir), days)
+
+
 def extraction_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the extraction finds per source, and how well its postings score."""
     m = PostingModels(spark, data_dir)

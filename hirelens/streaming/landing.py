@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.operators.latest import latest_per_key
 from hirelens.sources.messages import landed_rows, read_messages, rejected_messages
 
 LANDED_STREAM_COLUMNS = ["partition", "offset", "source", "source_posting_id", "company", "title", "location", "url",
@@ -69,3 +70,18 @@ def land(messages: DataFrame, landing_path: str, rejects_path: str, checkpoint:
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     """The landing table written by :func:`land` (empty folders read as no rows)."""
     return spark.read.parquet(landing_path).select(*LANDED_STREAM_COLUMNS)
+
+
+def lost_messages(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Readable messages that no row of ``landed`` came from, though newer ones have landed; one row per posting and stamp.
+
+    Messages and rows belong together if source, source_posting_id and ingested_at
+    are equal; where one of them is NULL nothing can be said, so such messages are
+    left out. Messages newer than all of ``landed`` are still on their way. Of
+    copies, the first in the topic is taken.
+    """
+    key = ["source", "source_posting_id", "ingested_at"]
+    read = landed_rows(read_messages(messages)).dropna(subset=key)
+    due = read.where(F.col("ingested_at") <= landed.select(F.max("ingested_at")).scalar())
+    lost = due.join(landed.select(*key), key, "left_anti")
+    return latest_per_key(lost, key, [F.col("partition"), F.col("offset")]).select(*LANDED_STREAM_COLUMNS)
