@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from hirelens.llm import repeated_passages
+from hirelens.llm import near_documents, repeated_passages
 from hirelens.llm.graph import components
 from hirelens.llm.near_documents import RareShingles, alike_sets, near_duplicates
 from hirelens.llm.repeated_lines import drop_repeated_lines
@@ -41,7 +41,10 @@ def test_components_reach_the_smallest_id(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 103: 100}
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("block_shingles", [4_000_000, 300])
+def test_near_duplicates_match_all_pairs(spark, texts, block_shingles, monkeypatch):
+    """With small blocks the candidates of one group are dealt into cells that meet pair by pair."""
+    monkeypatch.setattr(near_documents, "BLOCK_SHINGLES", block_shingles)
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())

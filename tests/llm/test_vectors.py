@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from hirelens.llm import near_vectors, top_products as products
 from hirelens.llm.near_vectors import near_duplicate_vectors
 from hirelens.llm.top_products import top_products
 
@@ -25,7 +26,10 @@ def frame(spark, rows):
     return spark.createDataFrame([(i, v, "other", 0) for i, v in enumerate(rows)], SCHEMA)
 
 
-def test_near_vectors_match_all_pairs(spark, vectors):
+@pytest.mark.parametrize("region_rows", [4096, 20])
+def test_near_vectors_match_all_pairs(spark, vectors, region_rows, monkeypatch):
+    """With small regions the vectors are dealt several times, and crowded regions into cells."""
+    monkeypatch.setattr(near_vectors, "REGION_ROWS", region_rows)
     found = near_duplicate_vectors(frame(spark, vectors + UNUSABLE)).orderBy("vec_id").collect()
     x = np.array(vectors, float)
     x /= np.linalg.norm(x, axis=1)[:, None]
@@ -38,7 +42,11 @@ def test_near_vectors_match_all_pairs(spark, vectors):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
-def test_top_products_match_all_pairs(spark, vectors):
+@pytest.mark.parametrize("query_block, stripe", [(2048, 8192), (4, 25)])
+def test_top_products_match_all_pairs(spark, vectors, query_block, stripe, monkeypatch):
+    """With small blocks and stripes each query's best rows come from many tasks."""
+    monkeypatch.setattr(products, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(products, "STRIPE", stripe)
     found = [tuple(r) for r in top_products(frame(spark, vectors + UNUSABLE), "vec_id % 10 = 0", k=4).orderBy("query_id", "rank").collect()]
     whole = [[math.floor(256 * x) for x in v] for v in vectors] + [None, [], [0] * 8]
     expected = []
