@@ -92,6 +92,20 @@ def test_a_stopped_pass_sends_only_open_slices_when_it_goes_on(spark, tmp_path,
     assert nothing == {"done": 0, "failed": 0}
 
 
+def test_a_slice_is_spread_over_all_tasks(spark, tmp_path):
+    tasks = []
+
+    class Counting(extraction.RuleExtractor):
+        def extract(self, pending):
+            tasks.append(pending.rdd.getNumPartitions())
+            return super().extract(pending)
+
+    pending = spark.createDataFrame([(f"k{i}", "Data Engineer", "Acme", None, "SQL") for i in range(90)],
+                                    "posting_key string, title string, company string, location string, description string")
+    _, counts = enrichment_pass.run_pass(pending, Counting(), str(tmp_path / "log"), "p", str(tmp_path / "work"), dt.datetime(2026, 4, 1))
+    assert counts["done"] == 90 and tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_rule_extraction_caps_the_request_text(spark):
     df = spark.createDataFrame([("k", "Senior Analytics Engineer", "Acme", "Remote", "x" * 8000 + " Snowflake")],
                                "posting_key string, title string, company string, location string, description string")

@@ -58,6 +58,19 @@ def test_one_large_file_lands_in_several_steps(spark, folder, tmp_path, monkeypa
     assert again.count() == whole.count() and len(steps) == len(sizes)
 
 
+def test_each_landing_step_reads_only_its_own_messages(spark, folder, tmp_path, monkeypatch):
+    read, files = landing.read_messages, []
+    monkeypatch.setattr(landing, "read_messages", lambda part: files.append(set(part.inputFiles())) or read(part))
+    jobs.land_posting_stream(spark, folder, run_dir=str(tmp_path), max_messages=100)
+    assert len(files) > 3 and all(files) and sum(map(len, files)) == len(set.union(*files))
+
+
+def test_copies_of_one_message_land_though_some_steps_stay_empty(spark, folder, tmp_path):
+    one = tables.posting_messages(spark, folder).where("value LIKE '{%}'").limit(1)
+    one.crossJoin(spark.range(30)).drop("id").write.parquet(str(tmp_path / "posting_messages.parquet"))
+    assert jobs.land_posting_stream(spark, str(tmp_path), run_dir=str(tmp_path / "run"), max_messages=10).count() == 30
+
+
 def test_fold_does_not_depend_on_batch_size(spark, folder, tmp_path):
     src = str(tmp_path / "topic")
     _split_messages(spark, folder, src)
